@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 import os
 
@@ -27,6 +28,8 @@ def _canon(v, digits: int):
         return ("~null",)
     if isinstance(v, bool):
         return ("b", v)
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return ("~nan",)
