@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
 BOUNDS_ACCURACY = 2000
+# Largest group a single window task may sort; bigger groups are bucketed.
+MAX_WINDOW_GROUP = 1_000_000
 
 
 def _key(names: list[str]) -> list[Column]:
@@ -56,26 +58,49 @@ def range_buckets(df: DataFrame, by: list[str], order: str,
                  .drop("_bounds")
 
 
+def largest_group(df: DataFrame, by: list[str]) -> int:
+    """Rows in the largest group of ``by`` (one aggregate job)."""
+    sizes = df.groupBy(*_key(by)).agg(F.count(F.lit(1)).alias("_n"))
+    top = sizes.agg(F.max("_n")).first()[0]
+    return int(top or 0)
+
+
 def running_totals(df: DataFrame, by: list[str], order: list[str], sums: list[str],
                    bucket: Column | None = None, n_buckets: int = DEFAULT_BUCKETS,
-                   with_next: bool = False, with_group_totals: bool = False) -> DataFrame:
+                   with_next: bool = False, with_group_totals: bool = False,
+                   max_window_group: int = MAX_WINDOW_GROUP) -> DataFrame:
     """Adds ``cum_<s>``: the sum of ``s`` over rows up to and including this one.
 
     Rows are ordered by the ``order`` columns within each group of ``by``;
     rows that tie on every ``order`` column are taken in an arbitrary but
     consistent order, so ties should be either identical rows or broken by
-    the caller. ``bucket`` may give a precomputed monotone bucket index (for
-    example the top bits of a uniform draw); otherwise buckets come from
-    approximate quantiles of the first ``order`` column.
+    the caller.
+
+    The largest group is measured first. When it holds at most
+    ``max_window_group`` rows, one window per group is used. Otherwise each
+    group is cut into ordered buckets (``bucket`` may give a precomputed
+    monotone bucket index, for example the top bits of a uniform draw, else
+    approximate quantiles of the first ``order`` column are used), bucket
+    totals become offsets, and the window runs inside buckets only.
 
     ``with_next`` adds ``next_<order[0]>``, the value of the following row in
     the group (NULL on the last). ``with_group_totals`` adds ``total_<s>``.
     """
+    first = order[0]
+    if largest_group(df, by) <= max_window_group:
+        whole = Window.partitionBy(*_key(by)).orderBy(*_key(order))
+        upto = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cols = [F.sum(F.col(f"`{s}`")).over(upto).alias(f"cum_{s}") for s in sums]
+        if with_next:
+            cols.append(F.lead(F.col(f"`{first}`")).over(whole).alias(f"next_{first}"))
+        if with_group_totals:
+            group = Window.partitionBy(*_key(by))
+            cols += [F.sum(F.col(f"`{s}`")).over(group).alias(f"total_{s}") for s in sums]
+        return df.select("*", *cols)
     if bucket is None:
-        df = range_buckets(df, by, order[0], n_buckets)
+        df = range_buckets(df, by, first, n_buckets)
     else:
         df = df.withColumn("_bucket", bucket)
-    first = order[0]
     aggs = [F.sum(F.col(f"`{s}`")).alias(f"_t_{s}") for s in sums]
     if with_next:
         aggs.append(F.min(F.col(f"`{first}`")).alias("_first"))
@@ -86,8 +111,8 @@ def running_totals(df: DataFrame, by: list[str], order: list[str], sums: list[st
     if with_next:
         offsets.append(F.lead("_first").over(over_buckets).alias("_next_first"))
     if with_group_totals:
-        whole = Window.partitionBy(*_key(by))
-        offsets += [F.sum(f"_t_{s}").over(whole).alias(f"total_{s}") for s in sums]
+        group = Window.partitionBy(*_key(by))
+        offsets += [F.sum(f"_t_{s}").over(group).alias(f"total_{s}") for s in sums]
     offsets_df = totals.select(*_key(by), "_bucket", *offsets)
     joined = df.join(offsets_df, by + ["_bucket"])
     inside = Window.partitionBy(*_key(by), F.col("_bucket")).orderBy(*_key(order))
@@ -102,7 +127,8 @@ def running_totals(df: DataFrame, by: list[str], order: list[str], sums: list[st
 
 
 def quantiles_from_counts(counts: DataFrame, by: list[str], value: str, count: str,
-                          probs: list[float], n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                          probs: list[float], n_buckets: int = DEFAULT_BUCKETS,
+                          max_window_group: int = MAX_WINDOW_GROUP) -> DataFrame:
     """Exact, linearly interpolated quantiles from a table of distinct values and counts.
 
     ``counts`` holds one row per group and distinct ``value`` with its
@@ -112,7 +138,7 @@ def quantiles_from_counts(counts: DataFrame, by: list[str], value: str, count: s
     in the order of ``probs`` and ``n``.
     """
     run = running_totals(counts, by, [value], [count], n_buckets=n_buckets,
-                         with_group_totals=True)
+                         with_group_totals=True, max_window_group=max_window_group)
     cum = F.col(f"cum_{count}")
     n = F.col(f"total_{count}")
     below = cum - F.col(f"`{count}`")

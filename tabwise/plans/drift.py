@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabwise.operators import drift as dr
 from tabwise.operators.impute import prepare_monitoring
-from tabwise.sources.tables import hr_table, load_spec, work_dir
+from tabwise.sources.tables import ensure_checkpoint_dir, hr_table, load_spec, work_dir
 
 REFERENCE_BATCH = "2026-05"
 CURRENT_BATCH = "2026-07"
@@ -31,7 +31,7 @@ def batch_drift(reference: DataFrame, current: DataFrame, columns: list[str],
     """
     by = by or []
     numeric = dr.numeric_typed(reference, columns)
-    counts = dr.drift_counts(reference, current, columns, by)
+    counts = materialised_counts(reference, current, columns, by)
     table = dr.drift_table(counts, by, columns, numeric, reference.count(), threshold)
     groups = current.select(*by).distinct() if by else None
     full = dr.with_all_columns(table, groups, columns, by)
@@ -42,6 +42,18 @@ def batch_drift(reference: DataFrame, current: DataFrame, columns: list[str],
         *[c for c in table.columns if c not in by + ["column_name", "n_reference", "n_current"]])
 
 
+def materialised_counts(reference: DataFrame, current: DataFrame, columns: list[str],
+                        by: list[str]) -> DataFrame:
+    """The value-count table, checkpointed to the shared folder.
+
+    Every statistic reads it several times; it is bounded by the distinct
+    values of the columns, and the checkpoint cuts its lineage so the samples
+    are scanned once.
+    """
+    ensure_checkpoint_dir(reference.sparkSession)
+    return dr.drift_counts(reference, current, columns, by).checkpoint(eager=True)
+
+
 def _two_batches(spark, tables_dir, reference, current):
     spec = load_spec(spark, tables_dir)
     ref = hr_table(spark, tables_dir, reference)
@@ -117,7 +129,7 @@ def score_prepared(reference: DataFrame, current: DataFrame, features: list[str]
                    threshold: float, max_share: float) -> tuple[DataFrame, DataFrame]:
     """Drift report rows of two prepared samples, plus the per-value counts behind them."""
     numeric = dr.numeric_typed(reference, features)
-    counts = dr.drift_counts(reference, current, features)
+    counts = materialised_counts(reference, current, features, [])
     table = dr.drift_table(counts, [], features, numeric, reference.count(), threshold)
     full = dr.with_all_columns(table, None, features, [])
     drifted = F.coalesce("drifted", F.lit(False))
