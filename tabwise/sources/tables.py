@@ -37,6 +37,12 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, "tabwise", *parts)
 
 
+def source_key(path: str) -> str:
+    """A short, stable name for an input folder, so state kept for one input is never reused for another."""
+    import hashlib
+    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder under ``work_dir`` for one run of a job."""
     return work_dir(spark, *parts, uuid.uuid4().hex)
@@ -51,6 +57,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the cluster's file system (local, HDFS or object store)."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under a folder; empty when it does not exist."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p))
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Declared roles of a dataset's columns, in declared order."""
