@@ -180,6 +180,49 @@ def monitor_drift(spark: SparkSession, tables_dir: str, reference: str = REFEREN
     return written
 
 
+SIMULATION_BATCH = "2026-06"
+PERTURB_SEED = 42
+
+
+def simulate_production(current: DataFrame, seed: int = PERTURB_SEED) -> DataFrame:
+    """Shifts five features of a prepared sample, as a stress test of the monitor.
+
+    Monthly income times a uniform draw in [1.15, 1.45]; distance from home
+    plus normal noise (mean 4, deviation 1.5) raised to at least 1; a fifth of
+    the rows get a whole-number age from 45 to 60; 30% get overtime Yes and
+    20% department Sales.
+    """
+    from tabwise.operators import sampling
+
+    out = sampling.perturb_scale(current, "monthly_income", 1.15, 1.45, seed)
+    out = sampling.perturb_noise(out, "distance_from_home", 4.0, 1.5, 1.0, seed)
+    out = sampling.perturb_resample(out, "age", 0.2, 45, 60, seed).drop("chosen")
+    out = sampling.perturb_overwrite(out, "over_time", 0.3, "Yes", seed)
+    return sampling.perturb_overwrite(out, "department", 0.2, "Sales", seed)
+
+
+def monitor_drift_simulated(spark: SparkSession, tables_dir: str, batch: str = SIMULATION_BATCH,
+                            threshold: float = THRESHOLD, max_share: float = MAX_DRIFT_SHARE,
+                            strict: bool = False, out: str | None = None) -> DataFrame:
+    """Splits one batch into reference and production, shifts production, scores and writes drift."""
+    from tabwise.plans.sampling import split_reference_current
+
+    spec = load_spec(spark, tables_dir)
+    features = spec.features
+    ensure_checkpoint_dir(spark)
+    # The split and the prepared production side are each read by several
+    # later steps; checkpoints cut their lineage so each is computed once.
+    sides = split_reference_current(hr_table(spark, tables_dir, batch)).checkpoint(eager=True)
+    ref_p = prepare_monitoring(sides.where(F.col("side") == "reference"), features)
+    cur_p = prepare_monitoring(sides.where(F.col("side") == "current"), features).checkpoint(eager=True)
+    shifted = simulate_production(cur_p)
+    report, counts = score_prepared(ref_p, shifted, features, threshold, max_share)
+    out = out or work_dir(spark, "monitor_drift_simulated")
+    written = _write_report(spark, report, counts, out)
+    _gate(written, strict, max_share, out)
+    return written
+
+
 def drift_by_batch(spark: SparkSession, tables_dir: str, reference: str = BASELINE_BATCH,
                    threshold: float = THRESHOLD) -> DataFrame:
     """Drift of every feature for every batch against one reference batch, with the share per batch."""
