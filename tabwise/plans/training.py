@@ -6,6 +6,7 @@ import datetime
 import json
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -229,7 +230,7 @@ def log_run(spark, store: str, experiment: str, configs: DataFrame, config: dict
 
 def train_suite(spark: SparkSession, tables_dir: str, batch: str = TRAIN_BATCH,
                 experiment: str = SUITE_EXPERIMENT, strict: bool = False,
-                configs: list[str] | None = None) -> DataFrame:
+                configs: list[str] | None = None, parallelism: int = 4) -> DataFrame:
     """Trains, evaluates, logs and gates every configuration on one batch.
 
     Validates and profiles the input first, prepares and persists it once,
@@ -250,24 +251,31 @@ def train_suite(spark: SparkSession, tables_dir: str, batch: str = TRAIN_BATCH,
     names = configs or sorted(all_configs)
     store = work_dir(spark, "run_store")
     prepared = Prepared(spark, tables_dir, batch)
-    results = []
     try:
         sizes = {r["side"]: r["count"] for r in prepared.rows.groupBy("side").count().collect()}
-        for name in names:
+
+        def fit_one(name: str):
             config = all_configs[name]
             model = _fit(spark, prepared, config)
             models.save_model(model, _model_dir(spark, os.path.join(experiment, name)))
-            test = _score_prepared(model, prepared.side("test"), ["label"])
-            metrics = test_metrics(test)
-            logged = dict(metrics, train_size=float(sizes.get("train", 0)),
-                          test_size=float(sizes.get("test", 0)), n_features=float(prepared.n_features))
-            log_run(spark, store, experiment, table, config, logged, data_version)
-            failed = failures(metrics, config)
-            results.append((name, config["model_type"], sizes.get("train", 0), sizes.get("test", 0),
-                            prepared.n_features, metrics.get("accuracy"), metrics.get("precision"),
-                            metrics.get("recall"), metrics.get("f1"), not failed))
+            return name, test_metrics(_score_prepared(model, prepared.side("test"), ["label"]))
+
+        # Fits are independent Spark jobs on the same persisted rows; running a
+        # few at once keeps the executors busy while small fits wait on the driver.
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            fitted = dict(pool.map(fit_one, names))
     finally:
         prepared.release()
+    results = []
+    for name in names:
+        config, metrics = all_configs[name], fitted[name]
+        logged = dict(metrics, train_size=float(sizes.get("train", 0)),
+                      test_size=float(sizes.get("test", 0)), n_features=float(prepared.n_features))
+        log_run(spark, store, experiment, table, config, logged, data_version)
+        failed = failures(metrics, config)
+        results.append((name, config["model_type"], sizes.get("train", 0), sizes.get("test", 0),
+                        prepared.n_features, metrics.get("accuracy"), metrics.get("precision"),
+                        metrics.get("recall"), metrics.get("f1"), not failed))
     out = spark.createDataFrame(results, "config_name string, model_type string, train_size bigint, "
                                          "test_size bigint, n_features bigint, accuracy double, "
                                          "precision double, recall double, f1 double, passed boolean")
