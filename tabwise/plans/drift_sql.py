@@ -9,7 +9,7 @@ Chebyshev fit of ``erfc``, which DuckDB lacks).
 from __future__ import annotations
 
 from tabwise.functions.distributions import ERFC_COEFFICIENTS
-from tabwise.plans.hr_sql import CATEGORICAL, INT_CATEGORICAL, NUMERIC, nn
+from tabwise.plans.hr_sql import CATEGORICAL, INT_CATEGORICAL, NUMERIC, monitoring_select, nn
 
 FEATURES = NUMERIC + CATEGORICAL
 NUMERIC_TYPED = NUMERIC + INT_CATEGORICAL
@@ -48,15 +48,16 @@ def _chi2_p(x: str, dof: str) -> str:
     return f"(CASE WHEN {x} <= 0 THEN 1.0 ELSE least(greatest({q}, 0.0), 1.0) END)"
 
 
-def counts_ctes(ref_where: str, cur_where: str, cur_group: str, columns, groups_sql: str) -> str:
+def counts_ctes(ref_where: str, cur_where: str, cur_group: str, columns, groups_sql: str,
+                ref_source: str = "employee_records", cur_source: str = "employee_records") -> str:
     """CTEs long, counts, summ, cdf, stats over (grp, column_name)."""
     parts = []
     for c in columns:
         num, txt = _value(c)
         parts.append(f"SELECT 0 AS side, g.grp, '{c}' AS column_name, {num} AS num, {txt} AS txt "
-                     f"FROM employee_records, ({groups_sql}) g WHERE {ref_where}")
+                     f"FROM {ref_source}, ({groups_sql}) g WHERE {ref_where}")
         parts.append(f"SELECT 1 AS side, {cur_group} AS grp, '{c}' AS column_name, {num} AS num, {txt} AS txt "
-                     f"FROM employee_records WHERE {cur_where}")
+                     f"FROM {cur_source} WHERE {cur_where}")
     long = " UNION ALL ".join(parts)
     numeric_list = ", ".join(f"'{c}'" for c in columns if c in NUMERIC_TYPED) or "''"
     return f"""
@@ -182,3 +183,17 @@ BATCH_DRIFT_SQL = "WITH " + counts_ctes(
 SELECT grp AS batch_id, column_name, method, score, 0.05 AS threshold, drifted,
        (count(*) FILTER (WHERE drifted) OVER (PARTITION BY grp)) / 33.0 AS drift_share
 FROM verdict"""
+
+
+def _prepared(batch: str) -> str:
+    return f"({monitoring_select(batch)})"
+
+
+MONITOR_DRIFT_SQL = "WITH " + counts_ctes(
+    "TRUE", "TRUE", "'all'", FEATURES, "SELECT 'all' AS grp",
+    ref_source=_prepared("2026-05"), cur_source=_prepared("2026-07")) + "," + _choose(
+    "(SELECT count(*) FROM employee_records WHERE batch_id = '2026-05')") + """,
+shares AS (SELECT count(*) FILTER (WHERE drifted) / 33.0 AS drift_share FROM verdict)
+SELECT column_name, CASE WHEN is_num AND k > 5 THEN 'numeric' ELSE 'categorical' END AS kind,
+       method, score, 0.05 AS threshold, drifted, shares.drift_share, shares.drift_share <= 0.15 AS passed
+FROM verdict, shares"""

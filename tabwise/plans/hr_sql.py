@@ -97,9 +97,13 @@ def _monitor_col(c: str, batch: str) -> str:
     return f"coalesce({c}, {_mode(c, where=where)}, 'Unknown') AS {c}"
 
 
-BATCH_FEATURES_FILLED_BY_TYPE_SQL = "SELECT " + ", ".join(
-    _monitor_col(c, "2026-07") for c in NUMERIC + CATEGORICAL) + \
-    " FROM employee_records WHERE batch_id = '2026-07'"
+def monitoring_select(batch: str) -> str:
+    """One batch projected to its features, filled by type on that batch's own statistics."""
+    return "SELECT " + ", ".join(_monitor_col(c, batch) for c in NUMERIC + CATEGORICAL) + \
+        f" FROM employee_records WHERE batch_id = '{batch}'"
+
+
+BATCH_FEATURES_FILLED_BY_TYPE_SQL = monitoring_select("2026-07")
 
 INCOME_MINMAX_SCALED_SQL = f"""
 WITH s AS (SELECT count({nn('monthly_income')}) AS n, min({nn('monthly_income')}) AS lo,

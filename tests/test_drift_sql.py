@@ -18,6 +18,7 @@ CASES = [
     (drift.drift_psi, drift_sql.STABILITY_INDEX_SQL),
     (drift.column_drift, drift_sql.COLUMN_DRIFT_SQL),
     (drift.drift_by_batch, drift_sql.BATCH_DRIFT_SQL),
+    (drift.monitor_drift, drift_sql.MONITOR_DRIFT_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
