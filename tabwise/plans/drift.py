@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabwise.operators import drift as dr
 from tabwise.operators.impute import prepare_monitoring
-from tabwise.sources.tables import ensure_checkpoint_dir, hr_table, load_spec, work_dir
+from tabwise.sources.tables import ensure_checkpoint_dir, hr_table, load_spec, output_dir
 
 REFERENCE_BATCH = "2026-05"
 CURRENT_BATCH = "2026-07"
@@ -147,9 +147,9 @@ def score_prepared(reference: DataFrame, current: DataFrame, features: list[str]
 
 
 def _write_report(spark, report: DataFrame, counts: DataFrame, out: str) -> DataFrame:
-    report.orderBy("_pos").drop("_pos").coalesce(1).write.mode("overwrite").parquet(
+    report.orderBy("_pos").drop("_pos").coalesce(1).write.mode("errorifexists").parquet(
         os.path.join(out, "drift"))
-    counts.write.mode("overwrite").parquet(os.path.join(out, "value_counts"))
+    counts.write.mode("errorifexists").parquet(os.path.join(out, "value_counts"))
     return spark.read.parquet(os.path.join(out, "drift"))
 
 
@@ -174,7 +174,7 @@ def monitor_drift(spark: SparkSession, tables_dir: str, reference: str = REFEREN
     ref_p = prepare_monitoring(ref, features)
     cur_p = prepare_monitoring(cur, features)
     report, counts = score_prepared(ref_p, cur_p, features, threshold, max_share)
-    out = out or work_dir(spark, "monitor_drift")
+    out = output_dir(spark, out, "monitor_drift")
     written = _write_report(spark, report, counts, out)
     _gate(written, strict, max_share, out)
     return written
@@ -217,7 +217,7 @@ def monitor_drift_simulated(spark: SparkSession, tables_dir: str, batch: str = S
     cur_p = prepare_monitoring(sides.where(F.col("side") == "current"), features).checkpoint(eager=True)
     shifted = simulate_production(cur_p)
     report, counts = score_prepared(ref_p, shifted, features, threshold, max_share)
-    out = out or work_dir(spark, "monitor_drift_simulated")
+    out = output_dir(spark, out, "monitor_drift_simulated")
     written = _write_report(spark, report, counts, out)
     _gate(written, strict, max_share, out)
     return written

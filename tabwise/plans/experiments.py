@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabwise.operators import runs as ops
 from tabwise.sources import runstore
-from tabwise.sources.tables import read_table, work_dir
+from tabwise.sources.tables import output_dir, read_table, work_dir
 
 DEFAULT_EXPERIMENT = "attrition-nightly"
 DEFAULT_METRIC = "f1"
@@ -115,8 +115,8 @@ def quality_gate(spark: SparkSession, tables_dir: str, strict: bool = False,
     configs = read_table(spark, tables_dir, "model_configs")
     fails = ops.threshold_failures(runs, ops.latest_metrics(metrics), configs)
     gate = ops.quality_gate(runs, fails)
-    out = out or work_dir(spark, "quality_gate")
-    gate.write.mode("overwrite").parquet(out)
+    out = output_dir(spark, out, "quality_gate")
+    gate.write.mode("errorifexists").parquet(out)
     written = spark.read.parquet(out)
     if strict:
         failed = written.where(~F.col("passed")).count()
@@ -129,7 +129,7 @@ def assemble_run_table(spark: SparkSession, tables_dir: str, out: str | None = N
     """Writes the wide run table partitioned by experiment and returns it."""
     runs, params, metrics = _store(spark, tables_dir)
     table = ops.run_table(runs, params, ops.latest_metrics(metrics))
-    out = out or work_dir(spark, "run_table")
+    out = output_dir(spark, out, "run_table")
     runstore.write_run_table(table, out)
     return runstore.read_run_table(spark, out)
 

@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwise.sources import extract
-from tabwise.sources.tables import (hr_table, list_names, path_exists, read_table, source_key,
-                                    work_dir)
+from tabwise.sources.tables import (hr_table, list_names, output_dir, path_exists, read_table,
+                                    source_key, work_dir)
 
 
 def ingest_extract(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Parses every extract file, writes typed records and quarantined lines, returns the records.
 
-    Both tables are overwritten, so rerunning over the same files gives the same tables.
+    Each run writes a new folder; rerunning over the same files gives the same tables.
     """
     lines = read_table(spark, tables_dir, "extract_lines")
     records, rejected = extract.parse_lines(lines)
-    out = out or work_dir(spark, "ingest_extract")
-    records.write.mode("overwrite").parquet(os.path.join(out, "records"))
-    rejected.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    out = output_dir(spark, out, "ingest_extract")
+    records.write.mode("errorifexists").parquet(os.path.join(out, "records"))
+    rejected.write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
     return spark.read.parquet(os.path.join(out, "records"))
 
 
@@ -44,21 +44,21 @@ def latest_per_employee(rows: DataFrame) -> DataFrame:
 def upsert_current(spark: SparkSession, incoming: DataFrame, state_dir: str) -> DataFrame:
     """Merges ``incoming`` rows into the current-state table kept under ``state_dir``.
 
-    Versions are written side by side (``v=<n>``) and a version becomes
-    current only when its ``_SUCCESS`` marker exists, so a stopped run leaves
-    the previous version in place and a rerun redoes the merge. Merging is a
-    latest-wins reduction, so merging the same rows twice changes nothing.
+    Versions are written side by side (``v=<n>``, never reused) and a version
+    becomes current only when its ``_SUCCESS`` marker exists, so a stopped run
+    leaves the previous version in place and a rerun redoes the merge into a
+    new version. Merging is a latest-wins reduction, so merging the same rows
+    twice changes nothing.
     """
     versions = committed_versions(spark, state_dir)
     if versions:
         current = spark.read.parquet(os.path.join(state_dir, f"v={versions[-1]}"))
         merged = latest_per_employee(current.unionByName(incoming.select(*current.columns)))
-        nxt = versions[-1] + 1
     else:
         merged = latest_per_employee(incoming)
-        nxt = 0
-    path = os.path.join(state_dir, f"v={nxt}")
-    merged.write.mode("overwrite").parquet(path)
+    used = [int(d[2:]) for d in list_names(spark, state_dir) if d.startswith("v=")]
+    path = os.path.join(state_dir, f"v={max(used, default=-1) + 1}")
+    merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -16,7 +16,8 @@ from tabwise.operators import evaluation, models, quality
 from tabwise.operators import runs as run_ops
 from tabwise.plans.quality import REQUIRED_COLUMNS, ValidationError, validation_rules
 from tabwise.plans.sampling import SPLIT_SEED, TEST_SHARE, labelled, split_labelled
-from tabwise.sources.tables import ensure_checkpoint_dir, hr_table, load_spec, read_table, work_dir
+from tabwise.sources.tables import (ensure_checkpoint_dir, fresh_dir, hr_table, load_spec, read_table,
+                                    work_dir)
 
 TRAIN_BATCH = "2026-12"
 HISTORY_BATCH = "2026-05"
@@ -71,7 +72,7 @@ class Prepared:
 
 
 def _model_dir(spark, name: str) -> str:
-    return work_dir(spark, "models", name)
+    return fresh_dir(spark, "models", name)
 
 
 def _fit(spark, prepared: Prepared, config: dict):
@@ -87,8 +88,8 @@ def _score_prepared(model, df: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def _materialise(spark, df: DataFrame, name: str) -> DataFrame:
-    path = work_dir(spark, "outputs", name)
-    df.write.mode("overwrite").parquet(path)
+    path = fresh_dir(spark, "outputs", name)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -316,9 +317,9 @@ def ci_validation_run(spark: SparkSession, tables_dir: str, batch: str = TRAIN_B
     passed = not failed
     values = {"train_size": float(sizes.get("train", 0)), "test_size": float(sizes.get("test", 0)),
               "n_features": float(prepared.n_features), **metrics}
-    out_dir = work_dir(spark, "ci", config_name)
+    out_dir = fresh_dir(spark, "ci", config_name)
     doc = spark.createDataFrame([(json.dumps(values, sort_keys=True),)], "value string")
-    doc.coalesce(1).write.mode("overwrite").text(os.path.join(out_dir, "metrics.json"))
+    doc.coalesce(1).write.mode("errorifexists").text(os.path.join(out_dir, "metrics.json"))
     log_run(spark, work_dir(spark, "run_store"), "attrition-ci", table, config, values, data_version)
     rows = spark.createDataFrame([(k, float(v), passed) for k, v in values.items()],
                                  "metric string, value double, passed boolean")

@@ -37,6 +37,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, "tabwise", *parts)
 
 
+def output_dir(spark: SparkSession, out: str | None, *parts: str) -> str:
+    """Where a job writes: the caller's folder, or a new unique folder under ``work_dir``.
+
+    Jobs write with ``errorifexists``, so they never delete or replace files
+    they did not make in the same run.
+    """
+    return out if out is not None else fresh_dir(spark, *parts)
+
+
 def source_key(path: str) -> str:
     """A short, stable name for an input folder, so state kept for one input is never reused for another."""
     import hashlib

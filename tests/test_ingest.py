@@ -93,8 +93,8 @@ def test_made_up_lines(spark):
 
 
 def test_ingest_rerun_gives_same_table(spark, sf001, scratch):
-    a = ingest.ingest_extract(spark, sf001, out=os.path.join(scratch, "x")).collect()
-    b = ingest.ingest_extract(spark, sf001, out=os.path.join(scratch, "x")).collect()
+    a = ingest.ingest_extract(spark, sf001, out=os.path.join(scratch, "first")).collect()
+    b = ingest.ingest_extract(spark, sf001, out=os.path.join(scratch, "second")).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
