@@ -115,8 +115,8 @@ def approx_ks(reference: DataFrame, current: DataFrame, columns: list[str],
     w = Window.partitionBy("column_name").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy("column_name")
     gaps = at.select("column_name",
-                     F.abs(F.sum("a").over(w) / F.sum("a").over(whole)
-                           - F.sum("b").over(w) / F.sum("b").over(whole)).alias("gap"))
+                     F.abs(F.try_divide(F.sum("a").over(w), F.sum("a").over(whole))
+                           - F.try_divide(F.sum("b").over(w), F.sum("b").over(whole))).alias("gap"))
     stat = gaps.groupBy("column_name").agg(F.max("gap").alias("_d"))
     j = ref.select("column_name", "n_ref").join(cur.select("column_name", "n_cur"), "column_name") \
            .join(stat, "column_name", "left")

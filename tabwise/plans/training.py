@@ -35,9 +35,16 @@ def _configs(spark, tables_dir) -> dict:
     return models.config_rows(read_table(spark, tables_dir, "model_configs"))
 
 
-def fit_preparation(df: DataFrame, spec) -> models.FeaturePrepModel:
-    """Fills and levels learnt over the given rows (all kept rows, as the suite does)."""
-    prep = models.FeaturePrep(numeric=list(spec.numeric), categorical=list(spec.categorical),
+def fit_preparation(df: DataFrame, spec, drop=()) -> models.FeaturePrepModel:
+    """Fills and levels learnt over the given rows (all kept rows, as the suite does).
+
+    Columns in ``drop`` (a configuration's ``features_to_drop``) are not features.
+    """
+    unknown = [c for c in drop if c not in df.columns]
+    if unknown:
+        raise ValueError(f"features to drop are not columns of the table: {unknown}")
+    prep = models.FeaturePrep(numeric=[c for c in spec.numeric if c not in drop],
+                              categorical=[c for c in spec.categorical if c not in drop],
                               target=spec.target)
     return prep.fit(df)
 
@@ -53,12 +60,13 @@ def feature_table(spark: SparkSession, tables_dir: str, batch: str | None = None
 class Prepared:
     """Labelled rows of one batch with side, prepared features, persisted once."""
 
-    def __init__(self, spark, tables_dir, batch, share=TEST_SHARE, seed=SPLIT_SEED, split=True):
+    def __init__(self, spark, tables_dir, batch, share=TEST_SHARE, seed=SPLIT_SEED, split=True,
+                 drop=()):
         self.spec = load_spec(spark, tables_dir)
         raw = hr_table(spark, tables_dir, batch)
         content = list(raw.columns)
         rows = labelled(raw, self.spec.target)
-        self.prep = fit_preparation(rows, self.spec)
+        self.prep = fit_preparation(rows, self.spec, drop)
         if split:
             rows = split_labelled(rows, share, seed, content)
         self.rows = self.prep.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
@@ -71,6 +79,10 @@ class Prepared:
         self.rows.unpersist()
 
 
+def _drop(config: dict) -> tuple[str, ...]:
+    return tuple(config.get("features_to_drop") or ())
+
+
 def _model_dir(spark, name: str) -> str:
     return fresh_dir(spark, "models", name)
 
@@ -99,7 +111,7 @@ def train_classifier(spark: SparkSession, tables_dir: str, config_name: str = "r
     configs = _configs(spark, tables_dir)
     if config_name not in configs:
         raise ValueError(f"unknown configuration {config_name!r}; known: {sorted(configs)}")
-    prepared = Prepared(spark, tables_dir, batch)
+    prepared = Prepared(spark, tables_dir, batch, drop=_drop(configs[config_name]))
     try:
         model = _fit(spark, prepared, configs[config_name])
         models.save_model(model, _model_dir(spark, config_name))
@@ -111,7 +123,7 @@ def train_classifier(spark: SparkSession, tables_dir: str, config_name: str = "r
 
 def _fit_and_score_test(spark, tables_dir, config_name, batch):
     configs = _configs(spark, tables_dir)
-    prepared = Prepared(spark, tables_dir, batch)
+    prepared = Prepared(spark, tables_dir, batch, drop=_drop(configs[config_name]))
     try:
         model = _fit(spark, prepared, configs[config_name])
         models.save_model(model, _model_dir(spark, config_name))
@@ -137,7 +149,7 @@ def fit_logistic(spark: SparkSession, tables_dir: str, config_name: str = "lr_ba
                  batch: str = TRAIN_BATCH) -> DataFrame:
     """L2 logistic regression on all labelled rows of a batch; one coefficient per feature."""
     config = _configs(spark, tables_dir)[config_name]
-    prepared = Prepared(spark, tables_dir, batch, split=False)
+    prepared = Prepared(spark, tables_dir, batch, split=False, drop=_drop(config))
     try:
         rows = prepared.rows
         est = models.estimator(config, total_weight=float(rows.count()))
@@ -152,7 +164,7 @@ def fit_logistic(spark: SparkSession, tables_dir: str, config_name: str = "lr_ba
 
 def _train_and_save(spark, tables_dir, config_name, batch) -> str:
     configs = _configs(spark, tables_dir)
-    prepared = Prepared(spark, tables_dir, batch)
+    prepared = Prepared(spark, tables_dir, batch, drop=_drop(configs[config_name]))
     try:
         model = _fit(spark, prepared, configs[config_name])
     finally:
@@ -251,31 +263,40 @@ def train_suite(spark: SparkSession, tables_dir: str, batch: str = TRAIN_BATCH,
     all_configs = models.config_rows(table)
     names = configs or sorted(all_configs)
     store = work_dir(spark, "run_store")
-    prepared = Prepared(spark, tables_dir, batch)
-    try:
-        sizes = {r["side"]: r["count"] for r in prepared.rows.groupBy("side").count().collect()}
-
-        def fit_one(name: str):
-            config = all_configs[name]
-            model = _fit(spark, prepared, config)
-            models.save_model(model, _model_dir(spark, os.path.join(experiment, name)))
-            return name, test_metrics(_score_prepared(model, prepared.side("test"), ["label"]))
-
-        # Fits are independent Spark jobs on the same persisted rows; running a
-        # few at once keeps the executors busy while small fits wait on the driver.
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            fitted = dict(pool.map(fit_one, names))
-    finally:
-        prepared.release()
+    # Configurations sharing a drop list share one prepared, persisted input.
+    by_drop: dict[tuple, list[str]] = {}
+    for name in names:
+        by_drop.setdefault(_drop(all_configs[name]), []).append(name)
+    fitted, sizes, widths = {}, {}, {}
+    for drop, group in by_drop.items():
+        prepared = Prepared(spark, tables_dir, batch, drop=drop)
+        try:
+            counts = {r["side"]: r["count"] for r in prepared.rows.groupBy("side").count().collect()}
+
+            def fit_one(name: str, prepared=prepared):
+                config = all_configs[name]
+                model = _fit(spark, prepared, config)
+                models.save_model(model, _model_dir(spark, os.path.join(experiment, name)))
+                return name, test_metrics(_score_prepared(model, prepared.side("test"), ["label"]))
+
+            # Fits are independent Spark jobs on the same persisted rows; running a
+            # few at once keeps the executors busy while small fits wait on the driver.
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                fitted.update(dict(pool.map(fit_one, group)))
+            for name in group:
+                sizes[name], widths[name] = counts, prepared.n_features
+        finally:
+            prepared.release()
     results = []
     for name in names:
         config, metrics = all_configs[name], fitted[name]
-        logged = dict(metrics, train_size=float(sizes.get("train", 0)),
-                      test_size=float(sizes.get("test", 0)), n_features=float(prepared.n_features))
+        size = sizes[name]
+        logged = dict(metrics, train_size=float(size.get("train", 0)),
+                      test_size=float(size.get("test", 0)), n_features=float(widths[name]))
         log_run(spark, store, experiment, table, config, logged, data_version)
         failed = failures(metrics, config)
-        results.append((name, config["model_type"], sizes.get("train", 0), sizes.get("test", 0),
-                        prepared.n_features, metrics.get("accuracy"), metrics.get("precision"),
+        results.append((name, config["model_type"], size.get("train", 0), size.get("test", 0),
+                        widths[name], metrics.get("accuracy"), metrics.get("precision"),
                         metrics.get("recall"), metrics.get("f1"), not failed))
     out = spark.createDataFrame(results, "config_name string, model_type string, train_size bigint, "
                                          "test_size bigint, n_features bigint, accuracy double, "
@@ -298,7 +319,7 @@ def ci_validation_run(spark: SparkSession, tables_dir: str, batch: str = TRAIN_B
     config = models.config_rows(table)[config_name]
     raw = hr_table(spark, tables_dir, batch)
     data_version = quality.table_fingerprint(raw).first()["fingerprint"]
-    prepared = Prepared(spark, tables_dir, batch)
+    prepared = Prepared(spark, tables_dir, batch, drop=_drop(config))
     try:
         sizes = {r["side"]: r["count"] for r in prepared.rows.groupBy("side").count().collect()}
         model = _fit(spark, prepared, config)
