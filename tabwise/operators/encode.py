@@ -199,6 +199,36 @@ def indicator_columns(df: DataFrame, levels: dict, dtype: str = "int",
     return cols
 
 
+def keyed_map(entries: list[tuple[str, int, int, str | None, float | None]], numbers: list[Column],
+              texts: list[Column], dtype: str) -> Column:
+    """A map with the same keys on every row, its values computed per row.
+
+    ``entries`` are (key, kind, index, text level, numeric level): kind 0 takes
+    ``numbers[index]``, kind 1 is 1 when ``texts[index]`` equals the text level
+    and kind 2 when ``numbers[index]`` equals the numeric level (else 0).
+
+    The keys form one constant map folded at planning time; the values come
+    from ``transform_values``, which reuses that key array instead of hashing
+    every key of every row as building the map row by row would.
+    """
+    if not entries:
+        return F.create_map().cast(f"map<string,{dtype}>")
+    spec = F.create_map(*[e for key, kind, i, t, d in entries for e in (
+        F.lit(key), F.struct(F.lit(kind).alias("k"), F.lit(i + 1).alias("i"),
+                             F.lit(t).cast("string").alias("t"), F.lit(d).cast("double").alias("d")))])
+    nums = F.array(*numbers) if numbers else F.array().cast("array<double>")
+    txts = F.array(*texts) if texts else F.array().cast("array<string>")
+
+    def value(_key, s):
+        hit_text = F.element_at(txts, s["i"]) == s["t"]
+        hit_num = F.element_at(nums, s["i"]) == s["d"]
+        flag = F.when(s["k"] == 1, hit_text).otherwise(hit_num)
+        return F.when(s["k"] == 0, F.element_at(nums, s["i"]).cast(dtype)) \
+                .otherwise(F.coalesce(flag.cast(dtype), F.lit(0).cast(dtype)))
+
+    return F.transform_values(spec, value)
+
+
 def one_hot(df: DataFrame, columns: list[str], keep: list[str] | None = None,
             levels: dict | None = None, refuse_case_collisions: bool = False) -> DataFrame:
     """Replaces the columns with a map ``indicators`` of 0/1 values, first level dropped.
@@ -207,9 +237,17 @@ def one_hot(df: DataFrame, columns: list[str], keep: list[str] | None = None,
     indicators, and a column with one level gives none.
     """
     levels = levels if levels is not None else fit_levels(df, columns)
-    pairs = indicator_columns(df, levels, refuse_case_collisions=refuse_case_collisions)
-    flat = [e for name, col in pairs for e in (F.lit(name), col)]
-    ind = (F.create_map(*flat) if flat else F.create_map().cast("map<string,int>")).alias("indicators")
+    names = indicator_names(df, levels, refuse_case_collisions)
+    text_cols = [c for c in levels if not is_numeric_type(col_type(df, c))]
+    num_cols = [c for c in levels if is_numeric_type(col_type(df, c))]
+    entries = []
+    for c, name, v in names:
+        if c in text_cols:
+            entries.append((name, 1, text_cols.index(c), v, None))
+        else:
+            entries.append((name, 2, num_cols.index(c), None, float(v)))
+    ind = keyed_map(entries, [F.col(f"`{c}`").cast("double") for c in num_cols],
+                    [F.col(f"`{c}`").cast("string") for c in text_cols], "int").alias("indicators")
     if keep is not None:
         return df.select(*[F.col(f"`{k}`") for k in keep], ind)
     rest = [F.col(f"`{c}`") for c in df.columns if c not in columns]

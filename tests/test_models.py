@@ -100,3 +100,15 @@ def test_unseen_levels_give_zero_indicators(spark, sf001):
     df = base.withColumn("department", F.lit("Quantum Ops"))
     feats = df.select(prep.feature_map(df).alias("m")).first()["m"]
     assert all(v == 0.0 for k, v in feats.items() if k.startswith("department_"))
+
+
+def test_feature_map_equals_training_vector(spark, sf001):
+    prepared = training.Prepared(spark, sf001, training.TRAIN_BATCH, split=False)
+    try:
+        names = prepared.prep.feature_names()
+        rows = prepared.rows.select(vector_to_array("features").alias("f"),
+                                    prepared.prep.feature_map(prepared.rows).alias("m")).limit(200).collect()
+    finally:
+        prepared.release()
+    for r in rows:
+        assert r["m"] == dict(zip(names, r["f"]))
