@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabwise.operators import drift as dr
 from tabwise.operators.impute import prepare_monitoring
-from tabwise.sources.tables import ensure_checkpoint_dir, hr_table, load_spec, output_dir
+from tabwise.sources.tables import checkpointed, hr_table, load_spec, output_dir
 
 REFERENCE_BATCH = "2026-05"
 CURRENT_BATCH = "2026-07"
@@ -50,8 +50,7 @@ def materialised_counts(reference: DataFrame, current: DataFrame, columns: list[
     values of the columns, and the checkpoint cuts its lineage so the samples
     are scanned once.
     """
-    ensure_checkpoint_dir(reference.sparkSession)
-    return dr.drift_counts(reference, current, columns, by).checkpoint(eager=True)
+    return checkpointed(dr.drift_counts(reference, current, columns, by))
 
 
 def _two_batches(spark, tables_dir, reference, current):
@@ -209,12 +208,11 @@ def monitor_drift_simulated(spark: SparkSession, tables_dir: str, batch: str = S
 
     spec = load_spec(spark, tables_dir)
     features = spec.features
-    ensure_checkpoint_dir(spark)
     # The split and the prepared production side are each read by several
     # later steps; checkpoints cut their lineage so each is computed once.
-    sides = split_reference_current(hr_table(spark, tables_dir, batch)).checkpoint(eager=True)
+    sides = checkpointed(split_reference_current(hr_table(spark, tables_dir, batch)))
     ref_p = prepare_monitoring(sides.where(F.col("side") == "reference"), features)
-    cur_p = prepare_monitoring(sides.where(F.col("side") == "current"), features).checkpoint(eager=True)
+    cur_p = checkpointed(prepare_monitoring(sides.where(F.col("side") == "current"), features))
     shifted = simulate_production(cur_p)
     report, counts = score_prepared(ref_p, shifted, features, threshold, max_share)
     out = output_dir(spark, out, "monitor_drift_simulated")

@@ -66,6 +66,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` saved to the shared checkpoint folder with its lineage cut.
+
+    The frame is persisted while the checkpoint is written, so its plan runs
+    once rather than once for the count and again for the checkpoint files.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
