@@ -240,3 +240,23 @@ def drift_by_group(ref: DataFrame, cur: DataFrame, features: list[str],
     share = t.groupBy("batch_id").agg((F.count_if("drifted") / F.lit(float(len(features))))
                                       .alias("drift_share"))
     return t.join(share, "batch_id")
+
+
+def drift_onset(spark: SparkSession, tables_dir: str, reference: str = BASELINE_BATCH,
+                threshold: float = THRESHOLD) -> DataFrame:
+    """Per feature: the first batch after the reference in which it drifted, and how often it drifted.
+
+    Built on the per-batch drift table, so a column that drifts from some
+    month on (a pay rise, a re-organisation) shows where the change began.
+    Columns that never drifted have NULL first and last drifted batches.
+    """
+    spec = load_spec(spark, tables_dir)
+    table = hr_table(spark, tables_dir)
+    ref = table.where(F.col("batch_id") == F.lit(reference))
+    cur = table.where(F.col("batch_id") != F.lit(reference))
+    per_batch = drift_by_group(ref, cur, spec.features, threshold)
+    return per_batch.groupBy("column_name").agg(
+        F.min(F.when(F.col("drifted"), F.col("batch_id"))).alias("first_drifted_batch"),
+        F.count_if("drifted").cast("bigint").alias("drifted_batches"),
+        F.count(F.lit(1)).cast("bigint").alias("batches"),
+        F.max(F.when(F.col("drifted"), F.col("batch_id"))).alias("last_drifted_batch"))
