@@ -61,14 +61,20 @@ class Prepared:
     """Labelled rows of one batch with side, prepared features, persisted once."""
 
     def __init__(self, spark, tables_dir, batch, share=TEST_SHARE, seed=SPLIT_SEED, split=True,
-                 drop=()):
+                 drop=(), fit_on: str = "all"):
+        """``fit_on="train"`` learns fills and levels from the training side only,
+        so no statistic of the test rows reaches the model; the default learns
+        them from all kept rows."""
+        if fit_on not in ("all", "train"):
+            raise ValueError("fit_on must be 'all' or 'train'")
         self.spec = load_spec(spark, tables_dir)
         raw = hr_table(spark, tables_dir, batch)
         content = list(raw.columns)
         rows = labelled(raw, self.spec.target)
-        self.prep = fit_preparation(rows, self.spec, drop)
         if split:
             rows = split_labelled(rows, share, seed, content)
+        basis = rows.where(F.col("side") == "train") if split and fit_on == "train" else rows
+        self.prep = fit_preparation(basis, self.spec, drop)
         self.rows = self.prep.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
         self.n_features = len(self.prep.feature_names())
 
