@@ -97,7 +97,7 @@ def fit_languages(docs: DataFrame, learn_from: Column, per_language: int = 1000,
             return pd.DataFrame({"lang": [], "centroid": [], "least": []})
         centers, near = _cluster(_vectors(rows["text"].tolist(), idf), clusters)
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": [c.astype(np.float32).tobytes() for c in centers],
-                             "least": float(near.min()) / 2})
+                             "least": float(near.min()) / 4})
 
     found = sample.groupBy("lang").applyInPandas(cluster, "lang string, centroid binary, least double").collect()
     found = sorted(found, key=lambda r: (r["lang"], bytes(r["centroid"])))
