@@ -17,10 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
 BOUNDS_ACCURACY = 2000
-# Largest group a single window task may sort; bigger groups are bucketed.
-MAX_WINDOW_GROUP = 1_000_000
+# Rows that one window task should sort; larger groups get more buckets.
+BUCKET_ROWS = 1_000_000
 
 
 def _key(names: list[str]) -> list[Column]:
@@ -40,7 +39,7 @@ def attach(df: DataFrame, small: DataFrame, by: list[str]) -> DataFrame:
 
 
 def range_buckets(df: DataFrame, by: list[str], order: str,
-                  n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  n_buckets: int) -> DataFrame:
     """Adds ``_bucket``: the index of the approximate quantile range holding ``order``.
 
     Equal values always share a bucket and the index never decreases with the
@@ -50,7 +49,7 @@ def range_buckets(df: DataFrame, by: list[str], order: str,
         return df.withColumn("_bucket", F.lit(0))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.groupBy(*_key(by)).agg(
-        F.array_distinct(F.percentile_approx(F.col(f"`{order}`"), probs, BOUNDS_ACCURACY))
+        F.array_distinct(F.percentile_approx(F.col(f"`{order}`"), probs, max(BOUNDS_ACCURACY, 10 * n_buckets)))
         .alias("_bounds"))
     joined = attach(df, bounds, by)
     o = F.col(f"`{order}`")
@@ -66,9 +65,8 @@ def largest_group(df: DataFrame, by: list[str]) -> int:
 
 
 def running_totals(df: DataFrame, by: list[str], order: list[str], sums: list[str],
-                   bucket: Column | None = None, n_buckets: int = DEFAULT_BUCKETS,
-                   with_next: bool = False, with_group_totals: bool = False,
-                   max_window_group: int = MAX_WINDOW_GROUP) -> DataFrame:
+                   bucket: Column | None = None, n_buckets: int | None = None,
+                   with_next: bool = False, with_group_totals: bool = False) -> DataFrame:
     """Adds ``cum_<s>``: the sum of ``s`` over rows up to and including this one.
 
     Rows are ordered by the ``order`` columns within each group of ``by``;
@@ -76,9 +74,8 @@ def running_totals(df: DataFrame, by: list[str], order: list[str], sums: list[st
     consistent order, so ties should be either identical rows or broken by
     the caller.
 
-    The largest group is measured first. When it holds at most
-    ``max_window_group`` rows, one window per group is used. Otherwise each
-    group is cut into ordered buckets (``bucket`` may give a precomputed
+    Each group is cut into ordered buckets, as many as its largest group
+    needs unless ``n_buckets`` says so (``bucket`` may give a precomputed
     monotone bucket index, for example the top bits of a uniform draw, else
     approximate quantiles of the first ``order`` column are used), bucket
     totals become offsets, and the window runs inside buckets only.
@@ -87,17 +84,8 @@ def running_totals(df: DataFrame, by: list[str], order: list[str], sums: list[st
     the group (NULL on the last). ``with_group_totals`` adds ``total_<s>``.
     """
     first = order[0]
-    if largest_group(df, by) <= max_window_group:
-        whole = Window.partitionBy(*_key(by)).orderBy(*_key(order))
-        upto = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cols = [F.sum(F.col(f"`{s}`")).over(upto).alias(f"cum_{s}") for s in sums]
-        if with_next:
-            cols.append(F.lead(F.col(f"`{first}`")).over(whole).alias(f"next_{first}"))
-        if with_group_totals:
-            group = Window.partitionBy(*_key(by))
-            cols += [F.sum(F.col(f"`{s}`")).over(group).alias(f"total_{s}") for s in sums]
-        return df.select("*", *cols)
     if bucket is None:
+        n_buckets = n_buckets or 1 + largest_group(df, by) // BUCKET_ROWS
         df = range_buckets(df, by, first, n_buckets)
     else:
         df = df.withColumn("_bucket", bucket)
@@ -127,8 +115,7 @@ def running_totals(df: DataFrame, by: list[str], order: list[str], sums: list[st
 
 
 def quantiles_from_counts(counts: DataFrame, by: list[str], value: str, count: str,
-                          probs: list[float], n_buckets: int = DEFAULT_BUCKETS,
-                          max_window_group: int = MAX_WINDOW_GROUP) -> DataFrame:
+                          probs: list[float], n_buckets: int | None = None) -> DataFrame:
     """Exact, linearly interpolated quantiles from a table of distinct values and counts.
 
     ``counts`` holds one row per group and distinct ``value`` with its
@@ -138,7 +125,7 @@ def quantiles_from_counts(counts: DataFrame, by: list[str], value: str, count: s
     in the order of ``probs`` and ``n``.
     """
     run = running_totals(counts, by, [value], [count], n_buckets=n_buckets,
-                         with_group_totals=True, max_window_group=max_window_group)
+                         with_group_totals=True)
     cum = F.col(f"cum_{count}")
     n = F.col(f"total_{count}")
     below = cum - F.col(f"`{count}`")

@@ -13,7 +13,6 @@ from tabwise.functions.columns import clean_double, col_type, is_floating_type,
 from tabwise.operators.profile import value_counts
 
 SCALE_METHODS = ("min-max", "z-score")
-MAX_LEVELS = 10000
 
 
 def _require_numeric(df: DataFrame, column: str) -> None:
@@ -68,17 +67,6 @@ def scale_zscore(df: DataFrame, column: str, keep: list[str] | None = None) -> D
     return _replace(df, column, expr, keep)
 
 
-def normalize_column(df: DataFrame, column: str, method: str = "min-max",
-                     keep: list[str] | None = None) -> DataFrame:
-    if method not in SCALE_METHODS:
-        raise ValueError(f"unknown method {method!r}; use one of {SCALE_METHODS}")
-    return (scale_minmax if method == "min-max" else scale_zscore)(df, column, keep)
-
-
-def _folded(c: Column) -> Column:
-    return F.lower(F.trim(c))
-
-
 def encode_binary(df: DataFrame, column: str, positive: str,
                   keep: list[str] | None = None) -> DataFrame:
     """1 where the value equals ``positive`` (trimmed, any case), else 0; NULL gives 0.
@@ -136,16 +124,11 @@ def level_name(df: DataFrame, column: str, value) -> str:
 def fit_levels(df: DataFrame, columns: list[str], counts: DataFrame | None = None) -> dict:
     """Sorted distinct non-null values of each column, in the column's own type.
 
-    Levels are bounded by the columns' cardinality; a column with more than
-    ``MAX_LEVELS`` levels is refused rather than encoded into a huge map.
+    The levels name the indicators, so they are collected, whatever their number.
     """
     if not columns:
         return {}
     counts = counts if counts is not None else value_counts(df, columns)
-    sizes = counts.groupBy("column_name").count()
-    too_wide = [r["column_name"] for r in sizes.where(F.col("count") > MAX_LEVELS).collect()]
-    if too_wide:
-        raise ValueError(f"too many levels to one-hot encode: {too_wide}")
     rows = counts.select("column_name", "num", "txt").collect()
     levels: dict = {c: [] for c in columns}
     for r in rows:

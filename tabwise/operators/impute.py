@@ -63,8 +63,17 @@ def mode_fills(df: DataFrame, columns: list[str]) -> dict:
     return out
 
 
-def adaptive_fills(df: DataFrame, columns: list[str], factor: float = 1.5) -> dict:
-    """Median where the column has a value strictly outside the IQR fences, else the mean."""
+OUTLIER_RULES = ("iqr", "zscore")
+
+
+def adaptive_fills(df: DataFrame, columns: list[str], factor: float = 1.5, rule: str = "iqr") -> dict:
+    """Median where the column has an outlier, else the mean.
+
+    An outlier lies strictly outside the fences: ``factor`` interquartile
+    ranges beyond the quartiles, or ``factor`` sample deviations from the mean.
+    """
+    if rule not in OUTLIER_RULES:
+        raise ValueError(f"unknown outlier rule {rule!r}; use one of {OUTLIER_RULES}")
     if not columns:
         return {}
     counts = value_counts(df, columns)
@@ -77,8 +86,12 @@ def adaptive_fills(df: DataFrame, columns: list[str], factor: float = 1.5) -> di
         if q is None or m["n"] == 0:
             out[c] = None
             continue
-        iqr = q["q2"] - q["q0"]
-        lo, hi = q["q0"] - factor * iqr, q["q2"] + factor * iqr
+        if rule == "iqr":
+            iqr = q["q2"] - q["q0"]
+            lo, hi = q["q0"] - factor * iqr, q["q2"] + factor * iqr
+        else:
+            reach = factor * m["stddev"] if m["stddev"] else float("inf")
+            lo, hi = m["mean"] - reach, m["mean"] + reach
         outliers = m["min_value"] < lo or m["max_value"] > hi
         out[c] = q["q1"] if outliers else m["mean"]
     return out
@@ -102,7 +115,7 @@ def apply_fills(df: DataFrame, fills: dict, keep: list[str] | None = None,
 
 
 def impute_numeric(df: DataFrame, columns: list[str], strategy: str = "median",
-                   keep: list[str] | None = None, factor: float = 1.5) -> DataFrame:
+                   keep: list[str] | None = None, factor: float = 1.5, rule: str = "iqr") -> DataFrame:
     """Fills numeric columns by strategy: median, mean, mean_median (adaptive) or drop."""
     _check_columns(df, columns)
     if strategy not in STRATEGIES:
@@ -111,7 +124,7 @@ def impute_numeric(df: DataFrame, columns: list[str], strategy: str = "median",
     if strategy == "drop":
         return drop_missing(df, columns)
     fills = {"median": median_fills, "mean": mean_fills,
-             "mean_median": lambda d, c: adaptive_fills(d, c, factor)}[strategy](df, columns)
+             "mean_median": lambda d, c: adaptive_fills(d, c, factor, rule)}[strategy](df, columns)
     return apply_fills(df, fills, keep)
 
 
@@ -124,8 +137,8 @@ def impute_mean(df: DataFrame, columns: list[str], keep: list[str] | None = None
 
 
 def impute_adaptive(df: DataFrame, columns: list[str], keep: list[str] | None = None,
-                    factor: float = 1.5) -> DataFrame:
-    return impute_numeric(df, columns, "mean_median", keep, factor)
+                    factor: float = 1.5, rule: str = "iqr") -> DataFrame:
+    return impute_numeric(df, columns, "mean_median", keep, factor, rule)
 
 
 def drop_missing(df: DataFrame, columns: list[str]) -> DataFrame:

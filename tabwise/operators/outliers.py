@@ -63,13 +63,6 @@ def zscore_flags(df: DataFrame, columns: list[str], threshold: float = 1.5) -> D
     return m.select("column_name", "mean", "stddev", F.coalesce(has, F.lit(False)).alias("has_outliers"))
 
 
-def has_outliers(df: DataFrame, column: str, method: str = "iqr", threshold: float = 1.5) -> bool:
-    _require(df, [column], method)
-    flags = iqr_fences(df, [column], threshold) if method == "iqr" \
-        else zscore_flags(df, [column], threshold)
-    return bool(flags.first()["has_outliers"])
-
-
 def filter_outliers_iqr(df: DataFrame, column: str, factor: float = 1.5) -> DataFrame:
     """Rows with q1 - t IQR <= x <= q3 + t IQR; NULL and NaN rows are dropped."""
     _require(df, [column])
@@ -91,11 +84,3 @@ def filter_outliers_zscore(df: DataFrame, column: str, threshold: float = 1.5) -
     if m["min_value"] == m["max_value"]:
         return df.where(x.isNotNull())
     return df.where(F.abs(x - F.lit(m["mean"])) <= F.lit(threshold * m["stddev"]))
-
-
-def remove_outliers(df: DataFrame, column: str, method: str = "iqr",
-                    threshold: float = 1.5) -> DataFrame:
-    _require(df, [column], method)
-    if method == "iqr":
-        return filter_outliers_iqr(df, column, threshold)
-    return filter_outliers_zscore(df, column, threshold)

@@ -125,6 +125,11 @@ def check_ranges(df: DataFrame, bounds: dict) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
+def plain_number(x: Column) -> Column:
+    """A number as text, whole ones without a decimal point."""
+    return F.when(x == F.floor(x), F.floor(x).cast("string")).otherwise(x.cast("string"))
+
+
 def check_domain(df: DataFrame, allowed: dict) -> DataFrame:
     """Values outside each declared set (unexpected) and declared values never seen (absent)."""
     spark = df.sparkSession
@@ -132,7 +137,7 @@ def check_domain(df: DataFrame, allowed: dict) -> DataFrame:
     if not cols:
         return spark.createDataFrame([], "column_name string, value string, status string, row_count bigint")
     counts = value_counts(df, cols).select(
-        "column_name", F.coalesce("txt", F.col("num").cast("string")).alias("value"), "cnt")
+        "column_name", F.coalesce("txt", plain_number(F.col("num"))).alias("value"), "cnt")
     expected = spark.createDataFrame([(c, v) for c in cols for v in allowed[c]],
                                      "column_name string, value string")
     j = counts.join(expected.withColumn("_expected", F.lit(True)), ["column_name", "value"], "full")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwise.operators import drift as dr
@@ -23,7 +23,8 @@ class DriftGateFailed(RuntimeError):
 
 
 def batch_drift(reference: DataFrame, current: DataFrame, columns: list[str],
-                threshold: float = THRESHOLD, by: list[str] | None = None) -> DataFrame:
+                threshold: float = THRESHOLD, by: list[str] | None = None,
+                statistics: set[str] | None = None) -> DataFrame:
     """The drift table of ``current`` (per group of ``by``) against ``reference``.
 
     One row per (group, column) in ``columns`` order, including columns that
@@ -32,14 +33,16 @@ def batch_drift(reference: DataFrame, current: DataFrame, columns: list[str],
     by = by or []
     numeric = dr.numeric_typed(reference, columns)
     counts = materialised_counts(reference, current, columns, by)
-    table = dr.drift_table(counts, by, columns, numeric, reference.count(), threshold)
+    rows = reference.count()
+    table = dr.drift_table(counts, by, columns, numeric, rows, threshold, statistics)
     groups = current.select(*by).distinct() if by else None
     full = dr.with_all_columns(table, groups, columns, by)
     return full.select(
         *by, "column_name", "_pos",
         F.coalesce("n_reference", F.lit(0)).cast("bigint").alias("n_reference"),
         F.coalesce("n_current", F.lit(0)).cast("bigint").alias("n_current"),
-        *[c for c in table.columns if c not in by + ["column_name", "n_reference", "n_current"]])
+        F.coalesce("method", F.lit(dr.default_method(rows))).alias("method"),
+        *[c for c in table.columns if c not in by + ["column_name", "n_reference", "n_current", "method"]])
 
 
 def materialised_counts(reference: DataFrame, current: DataFrame, columns: list[str],
@@ -64,7 +67,7 @@ def drift_ks(spark: SparkSession, tables_dir: str, reference: str = REFERENCE_BA
              current: str = CURRENT_BATCH) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov statistic and p-value per numeric column."""
     spec, ref, cur = _two_batches(spark, tables_dir, reference, current)
-    t = batch_drift(ref, cur, list(spec.numeric))
+    t = batch_drift(ref, cur, list(spec.numeric), statistics={"cdf"})
     return t.orderBy("_pos").select("column_name", "n_reference", "n_current",
                                     F.col("ks").alias("statistic"), F.col("ks_p").alias("p_value"))
 
@@ -73,7 +76,7 @@ def drift_chi_square(spark: SparkSession, tables_dir: str, reference: str = REFE
                      current: str = CURRENT_BATCH) -> DataFrame:
     """Pearson chi-square test of homogeneity per categorical column."""
     spec, ref, cur = _two_batches(spark, tables_dir, reference, current)
-    t = batch_drift(ref, cur, list(spec.categorical))
+    t = batch_drift(ref, cur, list(spec.categorical), statistics={"chi2"})
     return t.orderBy("_pos").select("column_name", "n_reference", "n_current",
                                     F.col("chi2").alias("statistic"), F.col("chi2_p").alias("p_value"))
 
@@ -82,7 +85,7 @@ def drift_proportion_z(spark: SparkSession, tables_dir: str, reference: str = RE
                        current: str = CURRENT_BATCH) -> DataFrame:
     """Pooled two-proportion z-test per column with at most two distinct values."""
     spec, ref, cur = _two_batches(spark, tables_dir, reference, current)
-    t = batch_drift(ref, cur, spec.features)
+    t = batch_drift(ref, cur, spec.features, statistics={"z"})
     return t.where(F.col("k") <= 2).orderBy("_pos").select(
         "column_name", "n_reference", "n_current", F.col("z").alias("statistic"),
         F.col("z_p").alias("p_value"))
@@ -92,7 +95,7 @@ def drift_wasserstein(spark: SparkSession, tables_dir: str, reference: str = REF
                       current: str = CURRENT_BATCH) -> DataFrame:
     """Normalised first Wasserstein distance per numeric column."""
     spec, ref, cur = _two_batches(spark, tables_dir, reference, current)
-    t = batch_drift(ref, cur, list(spec.numeric))
+    t = batch_drift(ref, cur, list(spec.numeric), statistics={"cdf"})
     return t.orderBy("_pos").select("column_name", "n_reference", "n_current",
                                     F.col("wasserstein").alias("distance"))
 
@@ -101,7 +104,7 @@ def drift_jensen_shannon(spark: SparkSession, tables_dir: str, reference: str =
                          current: str = CURRENT_BATCH) -> DataFrame:
     """Jensen-Shannon distance per feature column, numeric columns binned."""
     spec, ref, cur = _two_batches(spark, tables_dir, reference, current)
-    t = batch_drift(ref, cur, spec.features)
+    t = batch_drift(ref, cur, spec.features, statistics={"bins"})
     return t.orderBy("_pos").select("column_name", "n_reference", "n_current",
                                     F.col("js").alias("distance"))
 
@@ -110,7 +113,7 @@ def drift_psi(spark: SparkSession, tables_dir: str, reference: str = REFERENCE_B
               current: str = CURRENT_BATCH) -> DataFrame:
     """Population stability index per feature column, numeric columns binned."""
     spec, ref, cur = _two_batches(spark, tables_dir, reference, current)
-    t = batch_drift(ref, cur, spec.features)
+    t = batch_drift(ref, cur, spec.features, statistics={"bins"})
     return t.orderBy("_pos").select("column_name", "n_reference", "n_current", "psi")
 
 
@@ -129,13 +132,14 @@ def score_prepared(reference: DataFrame, current: DataFrame, features: list[str]
     """Drift report rows of two prepared samples, plus the per-value counts behind them."""
     numeric = dr.numeric_typed(reference, features)
     counts = materialised_counts(reference, current, features, [])
-    table = dr.drift_table(counts, [], features, numeric, reference.count(), threshold)
+    rows = reference.count()
+    table = dr.drift_table(counts, [], features, numeric, rows, threshold)
     full = dr.with_all_columns(table, None, features, [])
     drifted = F.coalesce("drifted", F.lit(False))
     total = len(features)
     report = full.select(
         "column_name", "_pos", dr.kind(F.coalesce("numeric", F.lit(False)), F.coalesce("k", F.lit(0)))
-        .alias("kind"), "method", "score", F.lit(float(threshold)).alias("threshold"),
+        .alias("kind"), F.coalesce("method", F.lit(dr.default_method(rows))).alias("method"), "score", F.lit(float(threshold)).alias("threshold"),
         drifted.alias("drifted"))
     share = report.agg((F.count_if("drifted") / F.lit(float(total)) if total else F.lit(0.0))
                        .alias("drift_share"))
@@ -161,7 +165,7 @@ def _gate(written: DataFrame, strict: bool, max_share: float, out: str) -> None:
 
 def monitor_drift(spark: SparkSession, tables_dir: str, reference: str = REFERENCE_BATCH,
                   current: str = CURRENT_BATCH, threshold: float = THRESHOLD,
-                  max_share: float = MAX_DRIFT_SHARE, strict: bool = False,
+                  max_share: float = MAX_DRIFT_SHARE, strict: bool = True,
                   out: str | None = None) -> DataFrame:
     """Prepares both batches on their own statistics, scores drift, writes the report.
 
@@ -179,6 +183,19 @@ def monitor_drift(spark: SparkSession, tables_dir: str, reference: str = REFEREN
     return written
 
 
+def drifted_columns(spark: SparkSession, tables_dir: str, reference: str = REFERENCE_BATCH,
+                    current: str = CURRENT_BATCH) -> DataFrame:
+    """How many features drifted and their share (position 0), then each of them, lowest score first."""
+    report = monitor_drift(spark, tables_dir, reference, current, strict=False)
+    hit = dr.drifted_columns(report.where("drifted")).select("column_name", "method", "score", "threshold")
+    position = F.row_number().over(Window.orderBy("score", "column_name")).alias("position")
+    share = dr.drift_share(report.withColumn("score", F.when(F.col("drifted"), F.col("score"))))
+    summary = share.select(F.lit(0).alias("position"), F.col("drifted").alias("drift_count"),
+                           F.col("features").alias("total_columns"), F.col("share").alias("drift_share"))
+    found = summary.unionByName(hit.select(position, "*"), allowMissingColumns=True)
+    return found.select("position", "column_name", "method", "score", "threshold", "drift_count", "total_columns", "drift_share")
+
+
 SIMULATION_BATCH = "2026-06"
 PERTURB_SEED = 42
 
@@ -202,7 +219,7 @@ def simulate_production(current: DataFrame, seed: int = PERTURB_SEED) -> DataFra
 
 def monitor_drift_simulated(spark: SparkSession, tables_dir: str, batch: str = SIMULATION_BATCH,
                             threshold: float = THRESHOLD, max_share: float = MAX_DRIFT_SHARE,
-                            strict: bool = False, out: str | None = None) -> DataFrame:
+                            strict: bool = True, out: str | None = None) -> DataFrame:
     """Splits one batch into reference and production, shifts production, scores and writes drift."""
     from tabwise.plans.sampling import split_reference_current
 

@@ -108,7 +108,7 @@ def threshold_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.threshold_failures(runs, ops.latest_metrics(metrics), configs)
 
 
-def quality_gate(spark: SparkSession, tables_dir: str, strict: bool = False,
+def quality_gate(spark: SparkSession, tables_dir: str, strict: bool = True,
                  out: str | None = None) -> DataFrame:
     """Writes one passed/failed row per finished run; strict mode then raises on any failure."""
     runs, _, metrics = _store(spark, tables_dir)

@@ -18,10 +18,12 @@ def ingest_extract(spark: SparkSession, tables_dir: str, out: str | None = None)
     Each run writes a new folder; rerunning over the same files gives the same tables.
     """
     lines = read_table(spark, tables_dir, "extract_lines")
-    records, rejected = extract.parse_lines(lines)
+    checked = extract.checked_lines(lines).persist()
+    records, rejected = extract.split_checked(checked)
     out = output_dir(spark, out, "ingest_extract")
     records.write.mode("errorifexists").parquet(os.path.join(out, "records"))
     rejected.write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
+    checked.unpersist()
     return spark.read.parquet(os.path.join(out, "records"))
 
 
@@ -68,37 +70,33 @@ def committed_versions(spark: SparkSession, state_dir: str) -> list[int]:
                   and path_exists(spark, os.path.join(state_dir, d, "_SUCCESS")))
 
 
-def processed_batches(spark: SparkSession, state_dir: str) -> set[str]:
+def merged_batches(spark: SparkSession, state_dir: str) -> set[tuple]:
+    """What has been merged: (batch_id, rows, latest extracted_at as text) of each batch at each merge."""
     log = os.path.join(state_dir, "merged_batches")
-    if not path_exists(spark, log):
-        return set()
-    return {r[0] for r in spark.read.parquet(log).select("batch_id").distinct().collect()}
+    return {tuple(r) for r in spark.read.parquet(log).collect()} if path_exists(spark, log) else set()
 
 
-def upsert_employee_current(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                            batches_per_step: int = 6) -> DataFrame:
+def upsert_employee_current(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merges monthly batches into the one-row-per-employee current table, incrementally.
 
-    Batches already merged (listed in the state folder's log) are skipped, so
-    a rerun or a restart after a stop does not count anything twice. New
-    batches are merged a few at a time, oldest first.
+    A batch is merged when it is new or has other rows than at its last
+    merge, by their number and latest extraction time, so late rows arrive
+    and a plain rerun changes nothing. All such batches are merged in one step.
     """
     state_dir = state_dir or work_dir(spark, "employee_current", source_key(tables_dir))
     table = hr_table(spark, tables_dir)
-    done = processed_batches(spark, state_dir)
-    pending = sorted(r[0] for r in table.select("batch_id").distinct().collect() if r[0] not in done)
-    result = None
-    for i in range(0, len(pending), batches_per_step):
-        step = pending[i:i + batches_per_step]
-        result = upsert_current(spark, table.where(F.col("batch_id").isin(step)), state_dir)
-        spark.createDataFrame([(b,) for b in step], "batch_id string").write.mode("append") \
-             .parquet(os.path.join(state_dir, "merged_batches"))
-    if result is None:
-        versions = committed_versions(spark, state_dir)
-        if not versions:
-            return latest_per_employee(table.limit(0))
-        result = spark.read.parquet(os.path.join(state_dir, f"v={versions[-1]}"))
-    return result
+    seen = table.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"), F.max("extracted_at").cast("string").alias("latest"))
+    done = merged_batches(spark, state_dir)
+    pending = [tuple(r) for r in seen.collect() if tuple(r) not in done]
+    if pending:
+        changed = table.where(F.col("batch_id").isin([b for b, _, _ in pending]))
+        result = upsert_current(spark, changed, state_dir)
+        spark.createDataFrame(pending, seen.schema).write.mode("append").parquet(os.path.join(state_dir, "merged_batches"))
+        return result
+    versions = committed_versions(spark, state_dir)
+    if not versions:
+        return latest_per_employee(table.limit(0))
+    return spark.read.parquet(os.path.join(state_dir, f"v={versions[-1]}"))
 
 
 CURRENT_EMPLOYEE_SQL = """

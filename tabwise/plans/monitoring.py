@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwise.operators import evaluation
@@ -31,6 +31,32 @@ def auc_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.auc_roc(preds, ["run_id"])
 
 
+def calibration(preds: DataFrame) -> DataFrame:
+    """Predicted against observed rates of each model, by ten score bands of equal width.
+
+    A band has its lower edge; the last has both. Scores outside [0, 1] and
+    rows without a label are left out. ``brier_score`` and
+    ``calibration_error`` belong to the model and repeat on its bands.
+    """
+    s = F.col("score")
+    band = sum(((s >= F.lit(i / 10)).cast("int") for i in range(1, 10)), F.lit(1))
+    rows = preds.where(F.col("label").isNotNull() & ~F.isnan(s) & s.between(0.0, 1.0))
+    bands = rows.groupBy("run_id", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"), F.avg("label").alias("observed_rate"),
+        F.sum((s - F.col("label")) ** 2).alias("squares"))
+    model = Window.partitionBy("run_id")
+    gap = F.abs(F.col("mean_score") - F.col("observed_rate"))
+    total = F.sum("n").over(model)
+    return bands.select("run_id", "band", "n", "mean_score", "observed_rate",
+                        (F.sum("squares").over(model) / total).alias("brier_score"),
+                        (F.sum(gap * F.col("n")).over(model) / total).alias("calibration_error"))
+
+
+def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each deployed model's scores can be read as probabilities, band by band."""
+    return calibration(labelled_predictions(read_table(spark, tables_dir, "prediction_log")))
+
+
 def evaluate(spark: SparkSession, tables_dir: str,
              metrics=evaluation.METRICS) -> DataFrame:
     """The requested metrics of each deployed model, rounded to 4 places, plus test_size."""

@@ -29,6 +29,12 @@ def impute_adaptive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return impute.impute_adaptive(hr_table(spark, tables_dir), list(spec.numeric), keep=KEYS)
 
 
+def impute_adaptive_zscore(spark: SparkSession, tables_dir: str, threshold: float = 1.5) -> DataFrame:
+    """Numeric columns filled by the median where a value lies beyond ``threshold`` deviations, else by the mean."""
+    spec = load_spec(spark, tables_dir)
+    return impute.impute_adaptive(hr_table(spark, tables_dir), list(spec.numeric), keep=KEYS, factor=threshold, rule="zscore")
+
+
 def drop_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows with no missing value in any numeric column."""
     spec = load_spec(spark, tables_dir)

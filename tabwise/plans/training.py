@@ -248,7 +248,7 @@ def log_run(spark, store: str, experiment: str, configs: DataFrame, config: dict
 
 
 def train_suite(spark: SparkSession, tables_dir: str, batch: str = TRAIN_BATCH,
-                experiment: str = SUITE_EXPERIMENT, strict: bool = False,
+                experiment: str = SUITE_EXPERIMENT, strict: bool = True,
                 configs: list[str] | None = None, parallelism: int = 4) -> DataFrame:
     """Trains, evaluates, logs and gates every configuration on one batch.
 
@@ -264,6 +264,10 @@ def train_suite(spark: SparkSession, tables_dir: str, batch: str = TRAIN_BATCH,
     if rules:
         raise ValidationError(f"input fails required checks: {[r['rule'] for r in rules]}")
     profile = quality.quality_report(raw).first().asDict()
+    profile["ranges"] = {r["column_name"]: (r["min_value"], r["max_value"])
+                         for r in quality.numeric_ranges(raw, list(spec.numeric)).collect()}
+    spark.createDataFrame([(json.dumps(profile, sort_keys=True),)], "value string").write.text(
+        fresh_dir(spark, "profiles", experiment))
     data_version = quality.table_fingerprint(raw).first()["fingerprint"]
     table = read_table(spark, tables_dir, "model_configs")
     all_configs = models.config_rows(table)
@@ -315,7 +319,7 @@ def train_suite(spark: SparkSession, tables_dir: str, batch: str = TRAIN_BATCH,
 
 
 def ci_validation_run(spark: SparkSession, tables_dir: str, batch: str = TRAIN_BATCH,
-                      config_name: str = CI_CONFIG, strict: bool = False) -> DataFrame:
+                      config_name: str = CI_CONFIG, strict: bool = True) -> DataFrame:
     """Trains one configuration, saves model and metrics JSON, logs the run and gates it.
 
     The saved model is reloaded and must score the test rows identically.

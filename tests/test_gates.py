@@ -8,27 +8,27 @@ from tabwise.plans import drift, experiments, quality
 
 
 def test_validate_dataset_strict_raises(spark, sf001):
-    rows = quality.validate_dataset(spark, sf001).collect()
+    rows = quality.validate_dataset(spark, sf001, strict=False).collect()
     assert any(not r["passed"] for r in rows)
     with pytest.raises(quality.ValidationError):
-        quality.validate_dataset(spark, sf001, strict=True)
+        quality.validate_dataset(spark, sf001)
 
 
 def test_quality_gate_strict_raises_when_a_run_fails(spark, sf001):
-    gate = experiments.quality_gate(spark, sf001).collect()
+    gate = experiments.quality_gate(spark, sf001, strict=False).collect()
     if any(not r["passed"] for r in gate):
         with pytest.raises(experiments.GateFailed):
-            experiments.quality_gate(spark, sf001, strict=True)
+            experiments.quality_gate(spark, sf001)
 
 
 def test_monitor_strict_passes_or_raises_by_share(spark, sf001):
-    rows = drift.monitor_drift(spark, sf001).collect()
+    rows = drift.monitor_drift(spark, sf001, strict=False).collect()
     share = rows[0]["drift_share"]
     if share > 0.15:
         with pytest.raises(drift.DriftGateFailed):
-            drift.monitor_drift(spark, sf001, strict=True)
+            drift.monitor_drift(spark, sf001)
     else:
-        assert drift.monitor_drift(spark, sf001, strict=True).count() == 33
+        assert drift.monitor_drift(spark, sf001).count() == 33
 
 
 def test_drift_onset_matches_per_batch_table(spark, sf001):

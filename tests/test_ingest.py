@@ -99,9 +99,8 @@ def test_ingest_rerun_gives_same_table(spark, sf001, scratch):
 
 
 def test_upsert_matches_sql_and_is_incremental(spark, sf001, scratch):
-    all_at_once = ingest.upsert_employee_current(spark, sf001, os.path.join(scratch, "a"), 100)
-    assert_same(all_at_once, duck(sf001), ingest.CURRENT_EMPLOYEE_SQL)
-    one_by_one = ingest.upsert_employee_current(spark, sf001, os.path.join(scratch, "b"), 1)
-    assert one_by_one.exceptAll(all_at_once).count() == 0
-    again = ingest.upsert_employee_current(spark, sf001, os.path.join(scratch, "b"), 1)
-    assert again.exceptAll(all_at_once).count() == 0 and again.count() == all_at_once.count()
+    state = os.path.join(scratch, "state")
+    current = ingest.upsert_employee_current(spark, sf001, state)
+    assert_same(current, duck(sf001), ingest.CURRENT_EMPLOYEE_SQL)
+    again = ingest.upsert_employee_current(spark, sf001, state)
+    assert again.exceptAll(current).count() == 0 and again.count() == current.count()

@@ -21,7 +21,7 @@ def test_bucketed_running_totals_equal_single_window(spark):
               .groupBy("g", "x").sum("w").withColumnRenamed("sum(w)", "w")
     plain = running_totals(df, ["g"], ["x"], ["w"], with_next=True, with_group_totals=True)
     bucketed = running_totals(df, ["g"], ["x"], ["w"], with_next=True, with_group_totals=True,
-                              max_window_group=0, n_buckets=7)
+                              n_buckets=7)
     cols = ["g", "x", "w", "cum_w", "next_x", "total_w"]
     assert sorted(plain.select(cols).collect()) == sorted(bucketed.select(cols).collect())
 
@@ -29,9 +29,9 @@ def test_bucketed_running_totals_equal_single_window(spark):
 def test_exact_quantiles_match_numpy(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, x double, w int").groupBy("g", "x").count()
-    for limit in (0, 10 ** 6):
+    for buckets in (1, 7):
         q = {r["g"]: r for r in quantiles_from_counts(df, ["g"], "x", "count", [0.25, 0.5, 0.75],
-                                                      max_window_group=limit).collect()}
+                                                      n_buckets=buckets).collect()}
         for g in ("a", "b"):
             xs = np.array([x for gg, x, _ in rows if gg == g])
             expected = np.quantile(xs, [0.25, 0.5, 0.75])
