@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import decimal
+import inspect
 import math
 import os
 
@@ -23,6 +24,12 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def rows_of(job, spark, tables_dir: str):
+    """The result of a job, failed gates included."""
+    options = {"strict": False} if "strict" in inspect.signature(job).parameters else {}
+    return job(spark, tables_dir, **options)
+
+
 def _canon(v, digits: int):
     if v is None:
         return ("~null",)

@@ -18,7 +18,7 @@ ROWS = [(float(i % 17), "a" if i % 3 else "b", i % 2) for i in range(300)] + \
 
 def test_sample_against_itself_has_no_drift(spark):
     df = _table(spark, ROWS)
-    t = {r["column_name"]: r for r in batch_drift(df, df, ["x", "c", "k"]).collect()}
+    t = {r["column_name"]: r for r in batch_drift(df, df, ["x", "c", "k"], statistics={"cdf", "chi2", "z", "bins"}).collect()}
     assert t["x"]["ks"] == 0.0 and t["x"]["ks_p"] == 1.0 and t["x"]["wasserstein"] == 0.0
     assert t["c"]["chi2"] == 0.0 and abs(t["c"]["psi"]) < 1e-12 and abs(t["c"]["js"]) < 1e-6
     assert not any(r["drifted"] for r in t.values())
@@ -27,8 +27,8 @@ def test_sample_against_itself_has_no_drift(spark):
 def test_ks_and_psi_are_symmetric(spark):
     a = _table(spark, ROWS)
     b = _table(spark, [(float(i % 11) + 2, "b", 1) for i in range(200)])
-    ab = {r["column_name"]: r for r in batch_drift(a, b, ["x", "c"]).collect()}
-    ba = {r["column_name"]: r for r in batch_drift(b, a, ["x", "c"]).collect()}
+    ab = {r["column_name"]: r for r in batch_drift(a, b, ["x", "c"], statistics={"cdf", "chi2", "z", "bins"}).collect()}
+    ba = {r["column_name"]: r for r in batch_drift(b, a, ["x", "c"], statistics={"cdf", "chi2", "z", "bins"}).collect()}
     assert abs(ab["x"]["ks"] - ba["x"]["ks"]) < 1e-12
     assert abs(ab["c"]["psi"] - ba["c"]["psi"]) < 1e-9
 
@@ -38,7 +38,7 @@ def test_constant_shift_gives_scaled_wasserstein(spark):
     base = [(float(v),) for v in range(50)]
     a = spark.createDataFrame(base, "x double")
     b = spark.createDataFrame([(v + 3.0,) for (v,) in base], "x double")
-    t = batch_drift(a, b, ["x"]).first()
+    t = batch_drift(a, b, ["x"], statistics={"cdf", "chi2", "z", "bins"}).first()
     sd = float(np.std([v for (v,) in base]))
     assert abs(t["wasserstein"] - 3.0 / sd) < 1e-9
 
@@ -46,7 +46,7 @@ def test_constant_shift_gives_scaled_wasserstein(spark):
 def test_empty_side_gives_null_scores(spark):
     a = _table(spark, ROWS)
     b = _table(spark, [(None, None, None)])
-    t = {r["column_name"]: r for r in batch_drift(a, b, ["x", "c"]).collect()}
+    t = {r["column_name"]: r for r in batch_drift(a, b, ["x", "c"], statistics={"cdf", "chi2", "z", "bins"}).collect()}
     assert t["x"]["n_current"] == 0 and t["x"]["ks"] is None and t["x"]["score"] is None
     assert t["x"]["drifted"] is False or t["x"]["drifted"] is None
 

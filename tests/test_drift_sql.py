@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from oracle import assert_same, duck
+from oracle import assert_same, duck, rows_of
 from tabwise.plans import drift, drift_sql
 
 CASES = [
@@ -25,10 +25,10 @@ IDS = [c[0].__name__ for c in CASES]
 
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
 def test_matches_reference_sql(spark, sf001, job, sql):
-    assert_same(job(spark, sf001), duck(sf001), sql, digits=7)
+    assert_same(rows_of(job, spark, sf001), duck(sf001), sql, digits=7)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
 def test_matches_reference_sql_on_odd_rows(spark, job, sql):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    assert_same(job(spark, odd), duck(odd), sql, digits=7)
+    assert_same(rows_of(job, spark, odd), duck(odd), sql, digits=7)

@@ -51,6 +51,6 @@ def test_ks_estimate_within_bound(spark, sf001):
 
 
 def test_simulated_monitor_flags_shifted_features(spark, sf001):
-    rows = {r["column_name"]: r for r in drift.monitor_drift_simulated(spark, sf001).collect()}
+    rows = {r["column_name"]: r for r in drift.monitor_drift_simulated(spark, sf001, strict=False).collect()}
     assert len(rows) == 33
     assert rows["monthly_income"]["drifted"] and rows["distance_from_home"]["drifted"]
