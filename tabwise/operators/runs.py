@@ -38,6 +38,24 @@ def metric_values(runs: DataFrame, latest: DataFrame, metric: str) -> DataFrame:
     return runs.join(m, "run_id", "left")
 
 
+def repeated_runs(runs: DataFrame, params: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per group of finished runs with equal data and parameters, and per metric: how far their values agree.
+
+    Runs without a data version or parameters are left out, as are metrics
+    that fewer than two runs of a group have.
+    """
+    done = runs.where((F.col("status") == FINISHED) & F.col("data_version").isNotNull()).select("run_id", "data_version")
+    settings = F.to_json(F.sort_array(F.collect_set(F.struct("key", "value"))))
+    alike = ["data_version", "settings"]
+    found = done.join(params.groupBy("run_id").agg(F.sha2(settings, 256).alias("settings")), "run_id")
+    first = found.groupBy(*alike).agg(F.min("run_id").alias("first_run_id"))
+    values = latest.where(F.col("value").isNotNull() & ~F.isnan("value")).select("run_id", F.col("key").alias("metric"), "value")
+    return (found.join(first, alike).join(values, "run_id").groupBy("first_run_id", "metric").agg(
+        F.count(F.lit(1)).alias("run_count"), F.count_distinct("value").alias("distinct_values"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+        .where("run_count > 1").withColumn("reproducible", F.col("distinct_values") == 1))
+
+
 def _check_ranking(runs: DataFrame, latest: DataFrame, experiment: str, metric: str) -> None:
     known = runs.select("experiment_name").distinct()
     stats = runs.where(F.col("experiment_name") == F.lit(experiment)).join(

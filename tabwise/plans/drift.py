@@ -183,6 +183,13 @@ def monitor_drift(spark: SparkSession, tables_dir: str, reference: str = REFEREN
     return written
 
 
+def monitor_drift_report_counts(spark: SparkSession, tables_dir: str, reference: str = REFERENCE_BATCH,
+                                current: str = CURRENT_BATCH) -> DataFrame:
+    """Rows per value or bin of each feature in both batches, prepared as the monitor does."""
+    spec, ref, cur = _two_batches(spark, tables_dir, reference, current)
+    return dr.distribution_counts(prepare_monitoring(ref, spec.features), prepare_monitoring(cur, spec.features), spec.features)
+
+
 def drifted_columns(spark: SparkSession, tables_dir: str, reference: str = REFERENCE_BATCH,
                     current: str = CURRENT_BATCH) -> DataFrame:
     """How many features drifted and their share (position 0), then each of them, lowest score first."""

@@ -27,6 +27,12 @@ def latest_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.latest_metrics(read_table(spark, tables_dir, "run_metrics"))
 
 
+def run_reproducibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether runs with identical parameters and data logged identical metrics."""
+    runs, params, metrics = _store(spark, tables_dir)
+    return ops.repeated_runs(runs, params, ops.latest_metrics(metrics))
+
+
 def _ranked(spark, tables_dir, experiment, metric):
     runs, _, metrics = _store(spark, tables_dir)
     return ops.ranked_runs(runs, ops.latest_metrics(metrics), experiment, metric)
@@ -257,3 +263,14 @@ _PARAM_COLUMNS = (("model_type", "text", "model_type"), ("n_estimators", "int",
 CONFIG_PARAMETER_ROWS_SQL = " UNION ALL ".join(
     f"SELECT config_name, '{key}' AS key, {_param_text(c, kind)} AS value FROM model_configs"
     for c, kind, key in _PARAM_COLUMNS)
+
+REPEATED_RUN_METRICS_SQL = f"""
+WITH settings AS (SELECT run_id, list_sort(list(DISTINCT {{'k': key, 'v': value}})) AS settings FROM run_params GROUP BY run_id),
+     members AS (SELECT r.run_id, min(r.run_id) OVER (PARTITION BY r.data_version, s.settings) AS first_run_id
+                 FROM runs r JOIN settings s ON s.run_id = r.run_id
+                 WHERE r.status = 'FINISHED' AND r.data_version IS NOT NULL)
+SELECT first_run_id, m.key AS metric, count(*) AS run_count, count(DISTINCT m.value) AS distinct_values,
+       min(m.value) AS min_value, max(m.value) AS max_value, count(DISTINCT m.value) = 1 AS reproducible
+FROM members JOIN {_LATEST} m ON m.run_id = members.run_id
+WHERE NOT isnan(m.value) GROUP BY first_run_id, m.key HAVING count(*) > 1
+"""

@@ -6,9 +6,13 @@ import datetime
 import json
 import os
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
+from typing import Any
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +85,11 @@ class Prepared:
     def side(self, name: str) -> DataFrame:
         return self.rows.where(F.col("side") == F.lit(name))
 
+    @cached_property
+    def sizes(self) -> dict[str, int]:
+        """How many rows each side has."""
+        return {r["side"]: r["count"] for r in self.rows.groupBy("side").count().collect()}
+
     def release(self) -> None:
         self.rows.unpersist()
 
@@ -151,15 +160,18 @@ def fit_boosted_trees(spark: SparkSession, tables_dir: str, config_name: str = "
     return _fit_and_score_test(spark, tables_dir, config_name, batch)
 
 
+def fit_all_rows(prepared: Prepared, config: dict):
+    """The classifier of one configuration fitted on every prepared row, each weighing one."""
+    return models.estimator(config, total_weight=float(prepared.rows.count())).fit(prepared.rows)
+
+
 def fit_logistic(spark: SparkSession, tables_dir: str, config_name: str = "lr_baseline",
                  batch: str = TRAIN_BATCH) -> DataFrame:
     """L2 logistic regression on all labelled rows of a batch; one coefficient per feature."""
     config = _configs(spark, tables_dir)[config_name]
     prepared = Prepared(spark, tables_dir, batch, split=False, drop=_drop(config))
     try:
-        rows = prepared.rows
-        est = models.estimator(config, total_weight=float(rows.count()))
-        fitted = est.fit(rows)
+        fitted = fit_all_rows(prepared, config)
         names = prepared.prep.feature_names()
         coefs = [float(v) for v in fitted.coefficients.toArray()]
         data = list(zip(names, coefs)) + [("(intercept)", float(fitted.intercept))]
@@ -247,6 +259,29 @@ def log_run(spark, store: str, experiment: str, configs: DataFrame, config: dict
     return run_id
 
 
+def fit_each(spark, tables_dir: str, batch: str, configs: dict[str, dict],
+             use: Callable[[str, PipelineModel, Prepared], Any], parallelism: int = 4) -> dict[str, Any]:
+    """Fits every configuration on the training rows of a batch; returns what ``use`` makes of each model.
+
+    Configurations that drop the same features share one prepared, persisted
+    input. Fits are independent Spark jobs; running a few at once keeps the
+    executors busy while small fits wait on the driver.
+    """
+    by_drop: dict[tuple, list[str]] = {}
+    for name, config in configs.items():
+        by_drop.setdefault(_drop(config), []).append(name)
+    found = {}
+    for drop, group in by_drop.items():
+        prepared = Prepared(spark, tables_dir, batch, drop=drop)
+        try:
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                results = pool.map(lambda n, p=prepared: use(n, _fit(spark, p, configs[n]), p), group)
+                found.update(zip(group, results, strict=True))
+        finally:
+            prepared.release()
+    return found
+
+
 def train_suite(spark: SparkSession, tables_dir: str, batch: str = TRAIN_BATCH,
                 experiment: str = SUITE_EXPERIMENT, strict: bool = True,
                 configs: list[str] | None = None, parallelism: int = 4) -> DataFrame:
@@ -273,40 +308,21 @@ def train_suite(spark: SparkSession, tables_dir: str, batch: str = TRAIN_BATCH,
     all_configs = models.config_rows(table)
     names = configs or sorted(all_configs)
     store = work_dir(spark, "run_store")
-    # Configurations sharing a drop list share one prepared, persisted input.
-    by_drop: dict[tuple, list[str]] = {}
-    for name in names:
-        by_drop.setdefault(_drop(all_configs[name]), []).append(name)
-    fitted, sizes, widths = {}, {}, {}
-    for drop, group in by_drop.items():
-        prepared = Prepared(spark, tables_dir, batch, drop=drop)
-        try:
-            counts = {r["side"]: r["count"] for r in prepared.rows.groupBy("side").count().collect()}
 
-            def fit_one(name: str, prepared=prepared):
-                config = all_configs[name]
-                model = _fit(spark, prepared, config)
-                models.save_model(model, _model_dir(spark, os.path.join(experiment, name)))
-                return name, test_metrics(_score_prepared(model, prepared.side("test"), ["label"]))
+    def tested(name: str, model, prepared: Prepared) -> tuple:
+        models.save_model(model, _model_dir(spark, os.path.join(experiment, name)))
+        return test_metrics(_score_prepared(model, prepared.side("test"), ["label"])), prepared.sizes, prepared.n_features
 
-            # Fits are independent Spark jobs on the same persisted rows; running a
-            # few at once keeps the executors busy while small fits wait on the driver.
-            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                fitted.update(dict(pool.map(fit_one, group)))
-            for name in group:
-                sizes[name], widths[name] = counts, prepared.n_features
-        finally:
-            prepared.release()
+    fitted = fit_each(spark, tables_dir, batch, {n: all_configs[n] for n in names}, tested, parallelism)
     results = []
     for name in names:
-        config, metrics = all_configs[name], fitted[name]
-        size = sizes[name]
+        config, (metrics, size, width) = all_configs[name], fitted[name]
         logged = dict(metrics, train_size=float(size.get("train", 0)),
-                      test_size=float(size.get("test", 0)), n_features=float(widths[name]))
+                      test_size=float(size.get("test", 0)), n_features=float(width))
         log_run(spark, store, experiment, table, config, logged, data_version)
         failed = failures(metrics, config)
         results.append((name, config["model_type"], size.get("train", 0), size.get("test", 0),
-                        widths[name], metrics.get("accuracy"), metrics.get("precision"),
+                        width, metrics.get("accuracy"), metrics.get("precision"),
                         metrics.get("recall"), metrics.get("f1"), not failed))
     out = spark.createDataFrame(results, "config_name string, model_type string, train_size bigint, "
                                          "test_size bigint, n_features bigint, accuracy double, "
@@ -331,7 +347,7 @@ def ci_validation_run(spark: SparkSession, tables_dir: str, batch: str = TRAIN_B
     data_version = quality.table_fingerprint(raw).first()["fingerprint"]
     prepared = Prepared(spark, tables_dir, batch, drop=_drop(config))
     try:
-        sizes = {r["side"]: r["count"] for r in prepared.rows.groupBy("side").count().collect()}
+        sizes = prepared.sizes
         model = _fit(spark, prepared, config)
         path = _model_dir(spark, os.path.join("ci", config_name))
         models.save_model(model, path)
