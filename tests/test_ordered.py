@@ -54,3 +54,15 @@ def test_first_k_by_draw_picks_exactly_k(spark):
     got = {r["g"]: r["n"] for r in out.where("chosen").groupBy("g").agg(F.count("*").alias("n")).collect()}
     assert got == {0: 1234, 1: 7}
     assert out.count() == 5000
+
+
+def test_first_k_by_draw_counts_copies_one_by_one(spark):
+    rows = [("a", 0.25)] * 5 + [("a", 0.1), ("a", 0.9), ("b", 0.5)]
+    df = spark.createDataFrame(rows, "g string, u double")
+    for k, expected in ((0, []), (1, [0.1]), (3, [0.1, 0.25, 0.25]), (6, [0.1] + [0.25] * 5), (9, [0.1] + [0.25] * 5 + [0.9])):
+        quota = spark.createDataFrame([("a", k), ("b", 1)], "g string, k bigint")
+        out = first_k_by_draw(df, ["g"], "u", quota, n_buckets=4).collect()
+        assert sorted(r["u"] for r in out if r["chosen"] and r["g"] == "a") == expected
+        assert len(out) == len(rows) and [r["g"] for r in out if r["chosen"] and r["g"] != "a"] == ["b"]
+        whole = first_k_by_draw(df.where("g = 'a'"), [], "u", quota.where("g = 'a'").select("k")).collect()
+        assert sorted(r["u"] for r in whole if r["chosen"]) == expected
