@@ -4,6 +4,10 @@ Buckets are cut into chunks of bounded size, and a tile holds one chunk or a
 pair of chunks. All tiles are streamed in key order, many small ones or part
 of a large bucket at a time, so neither the number nor the size of buckets
 limits a task. Tiles return links that join groups, never all pairs.
+
+Where only the groups matter, ``grouped`` spares a large bucket most of its
+pairs: chunks are joined up on their own first, and what is compared after
+that are the members outside the bucket's main group.
 """
 
 from __future__ import annotations
@@ -34,6 +38,46 @@ def tiles(members: DataFrame, chunk: int = CHUNK) -> DataFrame:
     return parted.select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id")
 
 
+def grouped(members: DataFrame, links: Callable[[DataFrame], DataFrame], chunk: int = CHUNK) -> DataFrame:
+    """(``id``, ``component``) of the ids that ``links`` joins within the buckets of ``members``.
+
+    ``links`` takes tiles and returns links (``a``, ``b``). The tiles also have
+    ``known``, equal for ids that are joined already. The result is that of
+    comparing every two members of each bucket. Where a bucket's members
+    are alike, the work grows with their number, not with its square.
+    """
+    first = components(links(_chunks(members, chunk)))
+    rest = saved(_unsettled(members, first, chunk), "unsettled")
+    return first if rest.isEmpty() else components(first.toDF("a", "b").union(links(rest)))
+
+
+def _chunks(members: DataFrame, chunk: int) -> DataFrame:
+    """A tile for each chunk of a bucket; the bucket's smallest id is in all of them and ties them together."""
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / chunk).cast("int").alias("parts"),
+                                          F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    own = F.array(F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    parted = members.join(sizes, "bucket").withColumn("part", F.explode(F.when(F.col("id") == F.col("hub"), every).otherwise(own)))
+    return parted.select("bucket", F.col("part").alias("low"), F.col("part").alias("high"), "part", "id", F.col("id").alias("known"))
+
+
+def _unsettled(members: DataFrame, joined: DataFrame, chunk: int) -> DataFrame:
+    """Tiles for all pairs in buckets of several chunks, but for those within a bucket's largest component."""
+    large = members.groupBy("bucket").count().where(F.col("count") > chunk).select("bucket")
+    named = (members.join(large, "bucket").join(joined, "id", "left")
+             .select("bucket", "id", F.coalesce("component", "id").alias("known")))
+    n, most = F.col("count"), F.max("count")
+    sizes = (named.groupBy("bucket", "known").count().groupBy("bucket")
+             .agg(F.max_by("known", F.struct("count", "known")).alias("main"), F.ceil(most / chunk).cast("int").alias("mains"),
+                  F.ceil((F.sum(n) - most) / chunk).cast("int").alias("others")).where("others > 0"))
+    main = F.col("known") == F.col("main")
+    of = lambda parts: F.pmod(F.xxhash64("id"), parts).cast("int")
+    parted = named.join(sizes, "bucket").withColumn("part", F.when(main, F.col("others") + of("mains")).otherwise(of("others")))
+    last = F.when(main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    parted = parted.withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    return parted.select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id", "known")
+
+
 def compare(rows: DataFrame, work: Callable[[pa.Table, Iterator], pa.Table], schema: str) -> DataFrame:
     """Runs ``work(rows, pairs)`` over all tiles; ``pairs`` yields the places of rows to compare.
 
@@ -83,10 +127,11 @@ def _pairs(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 class Groups:
-    """Which rows are joined so far, for finding links that join something new."""
+    """Which rows are joined so far, for finding links that join something new; rows of equal ``known`` are from the start."""
 
-    def __init__(self, n: int):
-        self.root = np.arange(n)
+    def __init__(self, known: np.ndarray):
+        _, first, place = np.unique(known, return_index=True, return_inverse=True)
+        self.root = first[place]
 
     def apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self.root[left] != self.root[right]

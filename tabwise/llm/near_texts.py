@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwise.llm.buckets import Groups, compare, components, tiles
+from tabwise.llm.buckets import Groups, compare, grouped
 from tabwise.llm.common import saved
 from tabwise.llm.words import WordNumbers, mixed
 
@@ -104,12 +104,12 @@ def near_texts(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
     # Texts with equal shingle sets are one text from here on.
     first = saved(texts.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("id")), "distinct")
     distinct = texts.join(first.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    members = saved(tiles(distinct.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"))), "tiles")
+    members = saved(distinct.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id")), "bands")
 
     def likely(rows: pa.Table, pairs) -> pa.Table:
         ids, n = rows["id"].to_numpy(), rows["n"].to_numpy().astype(np.int64)
         bitmap = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
-        groups, found = Groups(len(ids)), [np.zeros((2, 0), np.int64)]
+        groups, found = Groups(rows["known"].to_numpy()), [np.zeros((2, 0), np.int64)]
         for a, b in pairs:
             new = groups.apart(a, b)
             a, b = a[new], b[new]
@@ -119,7 +119,7 @@ def near_texts(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
         return pa.table(dict(zip("ab", np.unique(np.concatenate(found, 1), axis=1), strict=True)))
 
     sketches = distinct.select(F.col("doc_id").alias("id"), "n", "sketch")
-    candidates = saved(components(compare(members.join(sketches, "id"), likely, "a long, b long")), "candidates")
+    candidates = saved(grouped(members, lambda pairs: compare(pairs.join(sketches, "id"), likely, "a long, b long")), "candidates")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,7 +129,7 @@ def near_texts(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
     def linked(rows: pa.Table, pairs) -> pa.Table:
         ids = rows["id"].to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()]
-        groups, found = Groups(len(ids)), []
+        groups, found = Groups(rows["known"].to_numpy()), []
         for a, b in pairs:
             new = groups.apart(a, b)
             joined = [(i, j) for i, j in zip(a[new].tolist(), b[new].tolist(), strict=True) if similar(sets[i], sets[j], percent)]
@@ -139,11 +139,13 @@ def near_texts(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
         found = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
 
-    ids = candidates.select("id")
-    ids = F.broadcast(ids) if candidates.count() <= BROADCAST_IDS else ids
-    whole = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id").dropDuplicates(["id"]).mapInArrow(full, "id long, shingles binary")
-    together = tiles(candidates.select(F.col("component").alias("bucket"), "id"), 256)
-    found = components(compare(together.join(whole, "id"), linked, "a long, b long"))
+    def decided(pairs: DataFrame) -> DataFrame:
+        ids = pairs.select("id").distinct()
+        ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+        whole = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id").dropDuplicates(["id"]).mapInArrow(full, "id long, shingles binary")
+        return compare(pairs.join(whole, "id"), linked, "a long, b long")
+
+    found = grouped(candidates.select(F.col("component").alias("bucket"), "id"), decided, 256)
     named = first.join(found, "id", "left").select("content", F.coalesce("component", "id").alias("component_id"))
     return texts.join(named, "content", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

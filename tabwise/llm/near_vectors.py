@@ -77,7 +77,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, seed: int = 11) -> Dat
         x[np.arange(sizes.max()) < sizes[:, None]] = rows["embedding"].combine_chunks().flatten().to_numpy()
         x /= np.abs(x).max(1, keepdims=True)
         x /= np.linalg.norm(x, axis=1, keepdims=True)
-        groups, count = Groups(len(ids)), np.zeros(len(ids), np.int64)
+        groups, count = Groups(np.arange(len(ids))), np.zeros(len(ids), np.int64)
         for a, b in pairs:
             near = np.einsum("ij,ij->i", x[a], x[b]) >= least
             a, b = a[near], b[near]

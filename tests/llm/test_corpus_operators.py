@@ -10,12 +10,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabwise.llm import jobs
-from tabwise.llm.buckets import components
+from tabwise.llm.buckets import compare, components, grouped
 from tabwise.llm.credentials import find_secrets, masked, secret_spans
 from tabwise.llm.extraction import extract_text, page_blocks
 from tabwise.llm.language import fit_languages, identify
@@ -168,6 +169,24 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 100 for i in range(100, 161)} | {i: 5 for i in (5, *range(10, 61))}
 
 
+def test_large_buckets_are_grouped_as_if_all_pairs_were_compared(spark):
+    rng = random.Random(11)
+    kind = {i: rng.choice([0] * 12 + [1, 1, 2, 3]) for i in range(400)}
+    alike = lambda a, b: kind[a] == kind[b] == 0 or (kind[a] > 0 and kind[b] > 0 and abs(a - b) < 9) or (a + b) % 397 == 0
+    buckets = {0: list(range(300)), 1: list(range(250, 400)), 2: [7, 390], 3: [8]}
+
+    def work(rows, pairs):
+        ids = rows["id"].to_pylist()
+        found = [(ids[i], ids[j]) for a, b in pairs for i, j in zip(a.tolist(), b.tolist(), strict=True) if alike(ids[i], ids[j])]
+        return pa.table([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    links = [(a, b) for ids in buckets.values() for a in ids for b in ids if a < b and alike(a, b)]
+    want = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
+    members = spark.createDataFrame([(b, i) for b, ids in buckets.items() for i in ids], "bucket long, id long")
+    found = grouped(members, lambda rows: compare(rows, work, "a long, b long"), chunk=16).collect()
+    assert dict(found) == want and len(found) == len(want)
+
+
 def test_near_vectors_count_every_link(spark):
     rng = np.random.default_rng(6)
     base = rng.standard_normal((40, 32))
