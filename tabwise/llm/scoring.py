@@ -4,7 +4,9 @@ The model of a large corpus fits no single machine, so it is split by context
 into shards, and documents are gathered into blocks. Each block sends every
 shard the distinct word pairs it needs, with its own training counts. A shard
 adds the counts up into a trie and answers each block with counts and
-quantised probabilities, from which the block scores its texts.
+quantised probabilities, from which the block scores its texts. Blocks ask
+only shards that hold words of theirs, so there are never more questions than
+words in the blocks.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwise.llm.common import saved
 from tabwise.llm.trie import SUCCESSOR_BITS, Trie, packed, restored, unpacked
 from tabwise.llm.words import WordNumbers
 
@@ -50,12 +53,13 @@ class _Pairs:
         self.follows = np.add.reduceat(times * (found & np.uint64(1)).astype(np.int64), first)
         self.lengths = np.bincount((self.pairs >> np.uint64(SUCCESSOR_BITS)).astype(np.int64), minlength=len(self.vocabulary))
 
-    def slices(self, shards: int) -> list[tuple[slice, slice]]:
-        """For each shard, its contexts and its pairs."""
-        bounds = [i * (1 << 64) // shards for i in range(1, shards)]
-        cut = [0, *np.searchsorted(self.vocabulary, np.array(bounds, np.uint64)).tolist(), len(self.vocabulary)]
+    def slices(self, shards: int) -> list[tuple[int, slice, slice]]:
+        """Each shard with contexts of this block, and which contexts and pairs those are."""
+        owner = (self.vocabulary >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+        found, first = np.unique(owner, return_index=True)
+        cut = [*first.tolist(), len(owner)]
         at = np.concatenate([[0], np.cumsum(self.lengths)])[cut].tolist()
-        return [(slice(*c), slice(*p)) for c, p in zip(zip(cut, cut[1:], strict=False), zip(at, at[1:], strict=False), strict=True)]
+        return [(shard, slice(*cut[i : i + 2]), slice(*at[i : i + 2])) for i, shard in enumerate(found.tolist())]
 
 
 def _batch(rows: list[tuple], names: str, types: list[pa.DataType]) -> pa.Table:
@@ -75,14 +79,14 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = shards = 1 + size // BLOCK_BYTES
     dealt = docs.select("doc_id", "text", held_out.alias("held_out"),
-                        F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 64)), F.lit(blocks)).alias("block")).groupBy("block")
+                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")).groupBy("block")
 
     def ask(table: pa.Table) -> pa.Table:
         pairs = _Pairs(table["text"].to_pylist(), ~table["held_out"].to_numpy())
         successors = packed(pairs.pairs & SUCCESSOR)
         rows = [(i, table["block"][0].as_py(), pairs.vocabulary[c].tobytes(), pairs.counts[c].astype(np.uint32).tobytes(),
                  pairs.lengths[c].astype(np.uint32).tobytes(), successors[p].tobytes(), pairs.follows[p].astype(np.uint32).tobytes())
-                for i, (c, p) in enumerate(pairs.slices(shards))]
+                for i, c, p in pairs.slices(shards)]
         return _batch(rows, "shard block contexts counts lengths successors follows", [pa.int64()] * 2 + [pa.binary()] * 5)
 
     def answer(table: pa.Table) -> pa.Table:
@@ -102,9 +106,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         trie = Trie(known, counts, np.bincount((key >> np.uint64(SUCCESSOR_BITS)).astype(np.int64), minlength=len(known)),
                     key & SUCCESSOR, follows)
         del key, order, seen, follows, place
-        total, distinct = int(counts.sum()), int((counts > 0).sum())
-        rows = [(block, table["shard"][0].as_py(), total, distinct, *(a.tobytes() for a in trie.look_up(c, n, s)))
-                for block, c, n, s in zip(table["block"].to_pylist(), contexts, lengths, successors, strict=True)]
+        # The shard's totals stand in the first of its answers, so that they add up over all.
+        totals = [(int(counts.sum()), int((counts > 0).sum()))] + [(0, 0)] * (len(contexts) - 1)
+        rows = [(block, table["shard"][0].as_py(), *sums, *(a.tobytes() for a in trie.look_up(c, n, s)))
+                for block, sums, c, n, s in zip(table["block"].to_pylist(), totals, contexts, lengths, successors, strict=True)]
         return _batch(rows, "block shard total distinct counts backoffs shares", [pa.int64()] * 4 + [pa.binary()] * 3)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -112,7 +117,6 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         pairs = _Pairs(texts["text"].to_pylist(), ~held)
         answers = answers.sort_by("shard")
         whole = lambda name, kind: np.frombuffer(b"".join(answers[name].to_pylist()), kind)
-        total, distinct = sum(answers["total"].to_pylist()), sum(answers["distinct"].to_pylist())
         counts = whole("counts", np.int64)
         single = (counts + ADDED) / (total + ADDED * (distinct + 1))
         share = restored(whole("shares", np.uint8))[np.searchsorted(pairs.pairs, pairs.key)]
@@ -127,7 +131,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     binaries = lambda names: ", ".join(f"{n} binary" for n in names.split())
     asked = dealt.applyInArrow(ask, "shard long, block long, " + binaries("contexts counts lengths successors follows"))
-    answered = asked.groupBy("shard").applyInArrow(
-        answer, "block long, shard long, total long, distinct long, " + binaries("counts backoffs shares"))
-    return dealt.cogroup(answered.groupBy("block")).applyInArrow(
+    answered = saved(asked.groupBy("shard").applyInArrow(
+        answer, "block long, shard long, total long, distinct long, " + binaries("counts backoffs shares")), "answers")
+    total, distinct = (n or 0 for n in answered.agg(F.sum("total"), F.sum("distinct")).first())
+    return dealt.cogroup(answered.drop("total", "distinct").groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabwise.llm import jobs
+from tabwise.llm import jobs, scoring
 from tabwise.llm.buckets import compare, components, grouped
 from tabwise.llm.credentials import find_secrets, masked, secret_spans
 from tabwise.llm.extraction import extract_text, page_blocks
@@ -248,7 +248,9 @@ def test_credentials_by_form_and_by_name(spark):
     assert [len(found[i]["secrets"]) for i in (1, 2, 3, 4)] == [3, 0, 0, 0] and found[2]["text"] is None
 
 
-def test_scores_of_a_small_corpus(spark):
+@pytest.mark.parametrize("block_bytes", [100, 1 << 20])
+def test_scores_of_a_small_corpus(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(scoring, "BLOCK_BYTES", block_bytes)
     rng = random.Random(8)
     rows = [(i, prose(rng, rng.randint(0, 30)), None, None) for i in range(300)] + [(500, None, None, None), (501, "never seen", None, None), (3, "AB cd", None, None)]
     held = lambda i: i % 10 == 0 or i > 400
