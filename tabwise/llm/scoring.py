@@ -5,8 +5,13 @@ into shards, and documents are gathered into blocks. Each block sends every
 shard the distinct word pairs it needs, with its own training counts. A shard
 adds the counts up into a trie and answers each block with counts and
 quantised probabilities, from which the block scores its texts. Blocks ask
-only shards that hold words of theirs, so there are never more questions than
-words in the blocks.
+only shards that hold pairs of theirs, so there are never more questions than
+pairs in the blocks.
+
+Every block has many successors of a frequent context such as "the". These
+are split over several shards by successor. Each shard answers relative to its
+own part, and the parts' sums, a small table, give the context's total and its
+number of successors.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwise.llm.common import saved
-from tabwise.llm.trie import SUCCESSOR_BITS, Trie, packed, restored, unpacked
+from tabwise.llm.trie import DISCOUNT, SUCCESSOR_BITS, Trie, packed, restored, unpacked
 from tabwise.llm.words import WordNumbers
 
 # The end of a text, which is also the context of its first word. No word is a blank.
@@ -26,6 +31,8 @@ SUCCESSOR = np.uint64((1 << SUCCESSOR_BITS) - 1)
 # Bytes of text in a block; a worker needs about ten times as much memory.
 BLOCK_BYTES = 16 << 20
 ADDED = 0.1
+# Blocks from which the frequent contexts are told. They decide only where pairs are counted, not the counts.
+LOOKED_AT = 2
 
 _numbers = WordNumbers()
 
@@ -45,7 +52,6 @@ class _Pairs:
         self.vocabulary, self.word = np.unique(tokens, return_inverse=True)
         context = np.roll(self.word, 1)
         train = np.repeat(train, self.sizes)
-        self.counts = np.bincount(self.word[train], minlength=len(self.vocabulary))
         self.key = context.astype(np.uint64) << np.uint64(SUCCESSOR_BITS) | tokens & SUCCESSOR
         found, times = np.unique(self.key << np.uint64(1) | train.astype(np.uint64), return_counts=True)
         first = np.flatnonzero(np.diff(found >> np.uint64(1), prepend=np.uint64(1 << 63)))
@@ -53,12 +59,33 @@ class _Pairs:
         self.follows = np.add.reduceat(times * (found & np.uint64(1)).astype(np.int64), first)
         self.lengths = np.bincount((self.pairs >> np.uint64(SUCCESSOR_BITS)).astype(np.int64), minlength=len(self.vocabulary))
 
-    def slices(self, shards: int) -> list[tuple[int, slice, slice]]:
-        """Each shard with contexts of this block, and which contexts and pairs those are."""
-        owner = (self.vocabulary >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-        found, first = np.unique(owner, return_index=True)
-        cut = [*first.tolist(), len(owner)]
-        at = np.concatenate([[0], np.cumsum(self.lengths)])[cut].tolist()
+
+class _Questions:
+    """The word pairs of a block in order of shard, context and successor, with a group for each shard and context.
+
+    ``wide`` holds the split contexts in ascending order and ``parts`` over how many shards each is split.
+    """
+
+    def __init__(self, pairs: _Pairs, shards: int, wide: np.ndarray, parts: np.ndarray):
+        context = (pairs.pairs >> np.uint64(SUCCESSOR_BITS)).astype(np.int64)
+        shard = ((pairs.vocabulary >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)[context]
+        _, words, places = np.intersect1d(pairs.vocabulary, wide, assume_unique=True, return_indices=True)
+        among = np.ones(len(pairs.vocabulary), np.uint64)
+        among[words] = parts[places]
+        split = np.flatnonzero(among[context] > 1)
+        part = (pairs.pairs[split] & SUCCESSOR) * among[context[split]] >> np.uint64(SUCCESSOR_BITS)
+        shard[split] = (shard[split] + part.astype(np.int64)) % shards
+        self.order = np.argsort(shard, kind="stable")
+        shard, context = shard[self.order], context[self.order]
+        self.first = np.flatnonzero((np.diff(shard, prepend=-1) != 0) | (np.diff(context, prepend=-1) != 0))
+        self.lengths = np.diff(self.first, append=len(shard))
+        self.shard, self.context = shard[self.first], context[self.first]
+
+    def slices(self) -> list[tuple[int, slice, slice]]:
+        """Each shard that is asked, and which groups and pairs it is asked for."""
+        found, first = np.unique(self.shard, return_index=True)
+        cut = [*first.tolist(), len(self.shard)]
+        at = np.append(self.first, len(self.order))[cut].tolist()
         return [(shard, slice(*cut[i : i + 2]), slice(*at[i : i + 2])) for i, shard in enumerate(found.tolist())]
 
 
@@ -78,15 +105,29 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = shards = 1 + size // BLOCK_BYTES
-    dealt = docs.select("doc_id", "text", held_out.alias("held_out"),
-                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")).groupBy("block")
+    placed = docs.select("doc_id", "text", held_out.alias("held_out"),
+                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
+    dealt = placed.groupBy("block")
+
+    def widest(table: pa.Table) -> pa.Table:
+        pairs = _Pairs(table["text"].to_pylist(), ~table["held_out"].to_numpy())
+        parts = np.ceil(pairs.lengths / len(pairs.pairs) * shards).astype(np.int64)
+        return pa.table({"context": pairs.vocabulary[parts > 1].view(np.int64), "parts": parts[parts > 1]})
+
+    found = placed.where(F.col("block") < LOOKED_AT).groupBy("block").applyInArrow(
+        widest, "context long, parts long").groupBy("context").agg(F.max("parts")).collect() if shards > 1 else []
+    wide, parts = np.array(found, np.int64).reshape(-1, 2).T.astype(np.uint64)
+    wide, parts = wide[np.argsort(wide)], parts[np.argsort(wide)]
 
     def ask(table: pa.Table) -> pa.Table:
         pairs = _Pairs(table["text"].to_pylist(), ~table["held_out"].to_numpy())
-        successors = packed(pairs.pairs & SUCCESSOR)
-        rows = [(i, table["block"][0].as_py(), pairs.vocabulary[c].tobytes(), pairs.counts[c].astype(np.uint32).tobytes(),
-                 pairs.lengths[c].astype(np.uint32).tobytes(), successors[p].tobytes(), pairs.follows[p].astype(np.uint32).tobytes())
-                for i, c, p in pairs.slices(shards)]
+        asked = _Questions(pairs, shards, wide, parts)
+        contexts, follows = pairs.vocabulary[asked.context], pairs.follows[asked.order]
+        # A context is followed by something each time it is seen.
+        counts, lengths = np.add.reduceat(follows, asked.first).astype(np.uint32), asked.lengths.astype(np.uint32)
+        successors, follows = packed(pairs.pairs[asked.order] & SUCCESSOR), follows.astype(np.uint32)
+        rows = [(i, table["block"][0].as_py(), contexts[c].tobytes(), counts[c].tobytes(), lengths[c].tobytes(),
+                 successors[p].tobytes(), follows[p].tobytes()) for i, c, p in asked.slices()]
         return _batch(rows, "shard block contexts counts lengths successors follows", [pa.int64()] * 2 + [pa.binary()] * 5)
 
     def answer(table: pa.Table) -> pa.Table:
@@ -103,24 +144,36 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         first = np.flatnonzero(np.diff(key, prepend=np.uint64((1 << 64) - 1)))
         follows = np.add.reduceat(follows[seen][order].astype(np.int64), first) if len(key) else np.zeros(0, np.int64)
         key = key[first]
-        trie = Trie(known, counts, np.bincount((key >> np.uint64(SUCCESSOR_BITS)).astype(np.int64), minlength=len(known)),
-                    key & SUCCESSOR, follows)
+        different = np.bincount((key >> np.uint64(SUCCESSOR_BITS)).astype(np.int64), minlength=len(known))
+        trie = Trie(known, counts, different, key & SUCCESSOR, follows)
         del key, order, seen, follows, place
         # The shard's totals stand in the first of its answers, so that they add up over all.
-        totals = [(int(counts.sum()), int((counts > 0).sum()))] + [(0, 0)] * (len(contexts) - 1)
+        split = np.isin(known, wide)
+        sums = [dict(zip(("context", "count", "successors"), x, strict=True))
+                for x in zip(known[split].view(np.int64).tolist(), counts[split].tolist(), different[split].tolist(), strict=True)]
+        totals = [(int(counts.sum()), int((counts[~split] > 0).sum()), sums)] + [(0, 0, [])] * (len(contexts) - 1)
         rows = [(block, table["shard"][0].as_py(), *sums, *(a.tobytes() for a in trie.look_up(c, n, s)))
                 for block, sums, c, n, s in zip(table["block"].to_pylist(), totals, contexts, lengths, successors, strict=True)]
-        return _batch(rows, "block shard total distinct counts backoffs shares", [pa.int64()] * 4 + [pa.binary()] * 3)
+        return _batch(rows, "block shard total distinct parts counts backoffs shares", [pa.int64()] * 4 + [
+            pa.list_(pa.struct([(n, pa.int64()) for n in ("context", "count", "successors")]))] + [pa.binary()] * 3)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         held = texts["held_out"].to_numpy()
         pairs = _Pairs(texts["text"].to_pylist(), ~held)
         answers = answers.sort_by("shard")
         whole = lambda name, kind: np.frombuffer(b"".join(answers[name].to_pylist()), kind)
-        counts = whole("counts", np.int64)
+        asked = _Questions(pairs, shards, wide, parts)
+        in_part = whole("counts", np.int64)
+        counts, backoff = np.zeros(len(pairs.vocabulary), np.int64), np.zeros(len(pairs.vocabulary))
+        counts[asked.context], backoff[asked.context] = in_part, restored(whole("backoffs", np.uint8))
+        _, words, places = np.intersect1d(pairs.vocabulary, summed, assume_unique=True, return_indices=True)
+        counts[words] = seen[places]
+        backoff[words] = np.where(seen[places] > 0, DISCOUNT * different[places] / np.maximum(seen[places], 1), 1.0)
         single = (counts + ADDED) / (total + ADDED * (distinct + 1))
-        share = restored(whole("shares", np.uint8))[np.searchsorted(pairs.pairs, pairs.key)]
-        backoff = restored(whole("backoffs", np.uint8))[(pairs.key >> np.uint64(SUCCESSOR_BITS)).astype(np.int64)]
+        share = np.empty(len(pairs.pairs))
+        share[asked.order] = restored(whole("shares", np.uint8)) * np.repeat(in_part / np.maximum(counts[asked.context], 1), asked.lengths)
+        share = share[np.searchsorted(pairs.pairs, pairs.key)]
+        backoff = backoff[(pairs.key >> np.uint64(SUCCESSOR_BITS)).astype(np.int64)]
         starts = np.cumsum(pairs.sizes) - pairs.sizes
         by_text = lambda x: np.add.reduceat(x, starts)
         return pa.table({
@@ -132,7 +185,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     binaries = lambda names: ", ".join(f"{n} binary" for n in names.split())
     asked = dealt.applyInArrow(ask, "shard long, block long, " + binaries("contexts counts lengths successors follows"))
     answered = saved(asked.groupBy("shard").applyInArrow(
-        answer, "block long, shard long, total long, distinct long, " + binaries("counts backoffs shares")), "answers")
+        answer, "block long, shard long, total long, distinct long, "
+        "parts array<struct<context: long, count: long, successors: long>>, " + binaries("counts backoffs shares")), "answers")
     total, distinct = (n or 0 for n in answered.agg(F.sum("total"), F.sum("distinct")).first())
-    return dealt.cogroup(answered.drop("total", "distinct").groupBy("block")).applyInArrow(
+    sums = answered.select(F.explode("parts").alias("p")).groupBy("p.context").agg(F.sum("p.count"), F.sum("p.successors")).collect()
+    summed, seen, different = np.array(sums, np.int64).reshape(-1, 3).T
+    summed = summed.astype(np.uint64)
+    distinct += int((seen > 0).sum())
+    return dealt.cogroup(answered.drop("total", "distinct", "parts").groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

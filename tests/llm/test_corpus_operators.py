@@ -265,6 +265,29 @@ def test_scores_of_a_small_corpus(spark, monkeypatch, block_bytes):
     assert {r["doc_id"]: r["n_known"] for r in found}[501] == 1
 
 
+def test_successors_of_a_frequent_word_are_split_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "BLOCK_BYTES", 4000)
+    tables = []
+    monkeypatch.setattr(scoring, "saved", lambda df, name: tables.append(df.persist()) or tables[-1])
+    rng = random.Random(12)
+    rows = [(i, " ".join(f"the w{rng.randrange(300)}" for _ in range(40)), None, None) for i in range(300)]
+    found = {r["doc_id"]: r["score"] for r in score_texts(documents(spark, rows), F.col("doc_id") % 10 == 0).collect()}
+    asked = [r["n"] for r in tables[0].groupBy("shard").agg(F.sum(F.octet_length("shares")).alias("n")).collect()]
+    assert max(asked) < 0.15 * sum(asked)
+    single, double, after = Counter(), Counter(), Counter()
+    words = {i: [None, *t.split(), None] for i, t, *_ in rows}
+    for i, ws in words.items():
+        if i % 10:
+            single.update(ws[1:])
+            double.update(zip(ws, ws[1:], strict=False))
+    after.update(a for a, _ in double)
+    n = sum(single.values()) + 0.1 * (len(single) + 1)
+    p = lambda a, b: max(double[a, b] - 0.75, 0) / single[a] + 0.75 * after[a] / single[a] * (single[b] + 0.1) / n
+    for i, ws in words.items():
+        want = sum(np.log10(min(1, p(a, b))) for a, b in zip(ws, ws[1:], strict=False))
+        assert abs(found[i] - want) < 0.016 * len(ws)
+
+
 def test_trie_answers_as_a_dictionary_does():
     rng = np.random.default_rng(9)
     values = np.unique(rng.integers(0, 1 << 63, 5000).astype(np.uint64) * np.uint64(2))
