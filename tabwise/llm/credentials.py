@@ -55,21 +55,34 @@ def assigned_literals(text: str, least: int = 5) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names."""
     if "=" not in text and ":" not in text:
         return []
-    values: dict[str, list[tuple[int, int]]] = {}
+    # Each assignment has its own literals and the earlier assignments whose names it uses.
+    literals: list[list[tuple[int, int]]] = []
+    earlier: list[list[int]] = []
+    latest: dict[str, int] = {}
+    # The weight with which an assignment was last walked. Only a greater one can find more below it.
+    walked: list[int] = []
     found = set()
     for s in STATEMENT.finditer(text):
-        reached = []
+        own, links = [], []
         for o in OPERAND.finditer(text, s.start(2), s.end(2)):
             kind = o.lastindex
-            if kind == 3 and o[3] in values:
-                reached += values[o[3]]
+            if kind == 3 and o[3] in latest:
+                links.append(latest[o[3]])
             elif o[kind]:
-                reached.append(o.span(kind))
-        # A name keeps the few literals it was last given, so chains of sums stay short.
-        values[s[1]] = reached[-8:]
-        weight = _sensitivity(s[1])
-        if weight:
-            found.update(x for x in reached if (c := _credible(text[x[0] : x[1]])) and weight + c >= least)
+                own.append(o.span(kind))
+        latest[s[1]] = len(literals)
+        literals.append(own)
+        earlier.append(links)
+        walked.append(0)
+        # With this weight every credible literal is reported.
+        weight = min(_sensitivity(s[1]), least - 1)
+        ahead = [latest[s[1]]]
+        while ahead:
+            at = ahead.pop()
+            if walked[at] < weight:
+                walked[at] = weight
+                found.update(x for x in literals[at] if (c := _credible(text[x[0] : x[1]])) and weight + c >= least)
+                ahead += earlier[at]
     return sorted(found)
 
 

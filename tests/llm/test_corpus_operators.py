@@ -248,6 +248,13 @@ def test_credentials_by_form_and_by_name(spark):
     assert [len(found[i]["secrets"]) for i in (1, 2, 3, 4)] == [3, 0, 0, 0] and found[2]["text"] is None
 
 
+def test_credentials_are_followed_through_any_number_of_assignments():
+    # The credential is made up for this test.
+    steps = "".join(f'k = k + "-{i}"\n' for i in range(20_000))
+    code = f'k = "Zx81kk-Qp77"\n{steps}note_key = k\ndb_password_value = k\n'
+    assert "Zx81kk-Qp77" in {code[a:b] for _, a, b in secret_spans(code)}
+
+
 @pytest.mark.parametrize("block_bytes", [100, 1 << 20])
 def test_scores_of_a_small_corpus(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(scoring, "BLOCK_BYTES", block_bytes)
