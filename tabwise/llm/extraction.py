@@ -126,17 +126,20 @@ def site_noise(pages: DataFrame, least_pages: int = 5, importance: float = 0.2)
 
     A node's importance is the larger of the entropies of its text and of its
     layout over the pages that have it, relative to the entropy of the
-    host's whole articles. Nodes on fewer than ``least_pages`` pages are kept.
+    host's whole articles. Pages with the same article count as one, so that
+    copies do not make its text look like decoration. Nodes on fewer than
+    ``least_pages`` such pages are kept.
     """
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(host, path, *hashes) for host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True)
-                    for path, hashes in _branches(page_blocks(html)).items()]
+            rows = [(host, path, branches[""][0], *hashes) for host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+                    for branches in [_branches(page_blocks(html))] for path, hashes in branches.items()]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["host", "path", "text", "layout"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["host", "path", "article", "text", "layout"])
 
     found = pages.where(F.col("host").isNotNull() & F.col("html").isNotNull()).select("host", "html").mapInArrow(
-        nodes, "host string, path string, text long, layout long")
+        nodes, "host string, path string, article long, text long, layout long").groupBy("host", "path", "article").agg(
+        F.min("text").alias("text"), F.min("layout").alias("layout"))
     views = F.explode(F.array(F.struct(F.lit(0).alias("view"), F.col("text").alias("value")),
                               F.struct(F.lit(1).alias("view"), F.col("layout").alias("value"))))
     counts = found.select("host", "path", views.alias("v")).groupBy("host", "path", "v").count()

@@ -235,6 +235,15 @@ def test_branches_repeated_on_a_site_go(spark):
     assert found[21] == found[22] == ""
 
 
+def test_text_of_copied_articles_stays(spark):
+    page = "<body><div class=top>Welcome to our site</div><div class=story><p>Story {0}</p>{1}</div></body>"
+    rows = [(i, f"https://a.example/{i}", page.format(i, "<ul><li>Own list</ul>" if i == 11 else "")) for i in range(12)]
+    rows += [(i, f"https://a.example/{i}", rows[11][2]) for i in range(20, 40)]
+    found = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Story 3"
+    assert {found[i] for i in (11, *range(20, 40))} == {"Story 11\nOwn list"}
+
+
 def test_credentials_by_form_and_by_name(spark):
     key = "AKIA" + "Q" * 16
     text = f'é password="abcdef" token: ab {key} {"0f" * 12}'
