@@ -3,8 +3,8 @@
 A text is a TF-IDF vector of letter trigrams of length one. The training
 texts of each language are clustered, because prose, lists and headlines of
 one language differ; a text gets the language of the centroid with the
-largest cosine. Texts much farther from it than any training text are
-rejected.
+largest cosine. Texts much farther from it than training texts with about as
+many different trigrams are rejected.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ LETTER = regex.compile(r"\p{L}")
 FOLD = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 # Bytes of a text that are counted at a time.
 STRIDE = 1 << 20
+# Classes of texts by the power of two in their number of different trigrams.
+SIZES = BUCKETS.bit_length()
+# A text is accepted from this share of a low cosine of its class on.
+ACCEPTED = 0.4
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -49,7 +53,7 @@ def _vectors(texts: list[str], idf: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids (one row each) with their languages and the smallest cosine accepted."""
+    """Centroids (one row each) with their languages and the smallest cosines accepted, one for each class of size."""
 
     languages: list[str]
     centroids: np.ndarray
@@ -57,8 +61,12 @@ class LanguageModel:
     idf: np.ndarray
 
 
+def _sizes(x: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum(np.count_nonzero(x, axis=1), 1)).astype(np.int64)
+
+
 def _cluster(x: np.ndarray, k: int, passes: int = 12) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means: up to ``k`` centroids, and each row's largest cosine to one."""
+    """Spherical k-means: up to ``k`` centroids, and each row's largest cosine to one made without that row."""
     centers = x[:1]
     while len(centers) < min(k, len(x)):
         centers = np.vstack([centers, x[np.argmin((x @ centers.T).max(1))]])
@@ -66,7 +74,30 @@ def _cluster(x: np.ndarray, k: int, passes: int = 12) -> tuple[np.ndarray, np.nd
         near = (x @ centers.T).argmax(1)
         sums = np.stack([x[near == i].sum(0) for i in range(len(centers)) if (near == i).any()])
         centers = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return centers, (x @ centers.T).max(1)
+    cosines = x @ centers.T
+    near = cosines.argmax(1)
+    others = np.stack([x[near == i].sum(0) for i in range(len(centers))])[near] - x
+    cosines[np.arange(len(x)), near] = (others * x).sum(1) / np.maximum(np.linalg.norm(others, axis=1), 1e-3)
+    return centers, cosines.max(1)
+
+
+def _least(near: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The smallest cosine accepted in each class of size, from the cosines of training texts.
+
+    The lowest tenth of a class may be mislabelled and does not count. A class
+    of fewer than five texts is judged together with shorter ones. Below the
+    shortest text, cosines fall with the root of the number of trigrams.
+    """
+    if len(near) == 1:
+        near = np.array([0.5])  # Nothing else tells how near a text of this language is.
+    shortest = sizes.min()
+    least = np.empty(SIZES)
+    for size in range(shortest, SIZES):
+        low = next((i for i in range(size, shortest, -1) if ((i <= sizes) & (sizes <= size)).sum() >= 5), shortest)
+        pool = np.sort(near[(low <= sizes) & (sizes <= size)])
+        least[size] = ACCEPTED * pool[min(len(pool) - 1, -(-len(pool) // 10))]
+    least[:shortest] = least[shortest] * 2.0 ** ((np.arange(shortest) - shortest) / 2)
+    return least
 
 
 def fit_languages(docs: DataFrame, learn_from: Column, per_language: int = 1000, clusters: int = 4) -> LanguageModel:
@@ -95,15 +126,18 @@ def fit_languages(docs: DataFrame, learn_from: Column, per_language: int = 1000,
         rows = rows[[bool(LETTER.search(t)) for t in rows["text"]]].sort_values("text")
         if rows.empty:
             return pd.DataFrame({"lang": [], "centroid": [], "least": []})
-        centers, near = _cluster(_vectors(rows["text"].tolist(), idf), clusters)
+        x = _vectors(rows["text"].tolist(), idf)
+        centers, near = _cluster(x, clusters)
+        once = ~rows["text"].duplicated().to_numpy()
+        least = _least(near[once], _sizes(x[once])).tolist()
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": [c.astype(np.float32).tobytes() for c in centers],
-                             "least": float(near.min()) / 4})
+                             "least": [least] * len(centers)})
 
-    found = sample.groupBy("lang").applyInPandas(cluster, "lang string, centroid binary, least double").collect()
+    found = sample.groupBy("lang").applyInPandas(cluster, "lang string, centroid binary, least array<double>").collect()
     found = sorted(found, key=lambda r: (r["lang"], bytes(r["centroid"])))
     return LanguageModel([r["lang"] for r in found],
                          np.array([np.frombuffer(r["centroid"], np.float32) for r in found], np.float32).reshape(-1, BUCKETS),
-                         np.array([r["least"] for r in found]), idf)
+                         np.array([r["least"] for r in found]).reshape(-1, SIZES), idf)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -126,10 +160,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 known = [i for i, t in enumerate(texts) if t and LETTER.search(t)] if model.languages else []
                 pred, score, accepted = ["und"] * len(texts), [0.0] * len(texts), [False] * len(texts)
                 if known:
-                    cosines = _vectors([texts[i] for i in known], model.idf) @ model.centroids.T
-                    for i, best, cosine in zip(known, cosines.argmax(1).tolist(), cosines.max(1).tolist(), strict=True):
+                    x = _vectors([texts[i] for i in known], model.idf)
+                    cosines = x @ model.centroids.T
+                    for i, size, best, cosine in zip(known, _sizes(x), cosines.argmax(1).tolist(), cosines.max(1).tolist(), strict=True):
                         pred[i], score[i] = model.languages[best], min(1.0, max(0.0, cosine))
-                        accepted[i] = cosine >= model.least[best]
+                        accepted[i] = cosine >= model.least[best, size]
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(pred), pa.array(score), pa.array([bool(a) for a in accepted])],
                     names=[*batch.schema.names, "lang_pred", "lang_score", "lang_accepted"])

@@ -218,6 +218,18 @@ def test_languages_of_held_out_texts(spark):
     assert identify(new, fit_languages(new.limit(0), F.lit(True))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_long_texts_of_an_unknown_language_go_and_short_ones_of_a_known_stay(spark):
+    rng = random.Random(13)
+    words = {"xx": "the and of ing tion with".split(), "yy": "der und ein ich keit für".split()}
+    rows = [(i, prose(rng, rng.randint(20, 200), words[g]), g, None) for i in range(300) for g in ["xx", "yy"][i % 2 :][:1]]
+    rows += [(400 + i, t, "xx", None) for i, t in enumerate(["of", "the", "qzj", "with"])]
+    model = fit_languages(documents(spark, rows), F.lit(True))
+    unknown = [prose(rng, 300, "wo zai shi jiu tion lo kan mu per ga hin".split()) for _ in range(5)]
+    new = [(i, t, None, None) for i, t in enumerate([*unknown, "the", "with", "ofthe and", rows[0][1], rows[1][1]])]
+    found = {r["doc_id"]: r["lang_accepted"] for r in identify(documents(spark, new), model).collect()}
+    assert [found[i] for i in range(10)] == [False] * 5 + [True] * 5
+
+
 def test_article_text_without_the_rest():
     page = ("<html><head><title>T</title><style>p{}</style></head><body><header>Top</header><nav><a>Menu</a></nav><div class='cookie-notice'>Accept</div>"
             "<article><header><h1>A &amp;  B</h1></header><p>One <b>two</b><br>three<p>Four&nbsp;5</p><form>Mail</form><script>x='</p>'</script>"
