@@ -165,13 +165,13 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         asked = _Questions(pairs, shards, wide, parts)
         in_part = whole("counts", np.int64)
         counts, backoff = np.zeros(len(pairs.vocabulary), np.int64), np.zeros(len(pairs.vocabulary))
-        counts[asked.context], backoff[asked.context] = in_part, restored(whole("backoffs", np.uint8))
+        counts[asked.context], backoff[asked.context] = in_part, restored(whole("backoffs", np.uint16))
         _, words, places = np.intersect1d(pairs.vocabulary, summed, assume_unique=True, return_indices=True)
         counts[words] = seen[places]
         backoff[words] = np.where(seen[places] > 0, DISCOUNT * different[places] / np.maximum(seen[places], 1), 1.0)
         single = (counts + ADDED) / (total + ADDED * (distinct + 1))
         share = np.empty(len(pairs.pairs))
-        share[asked.order] = restored(whole("shares", np.uint8)) * np.repeat(in_part / np.maximum(counts[asked.context], 1), asked.lengths)
+        share[asked.order] = restored(whole("shares", np.uint16)) * np.repeat(in_part / np.maximum(counts[asked.context], 1), asked.lengths)
         share = share[np.searchsorted(pairs.pairs, pairs.key)]
         backoff = backoff[(pairs.key >> np.uint64(SUCCESSOR_BITS)).astype(np.int64)]
         starts = np.cumsum(pairs.sizes) - pairs.sizes

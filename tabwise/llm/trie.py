@@ -4,7 +4,8 @@ The first level holds the contexts, the second the words seen after each.
 Contexts and the pointers to their successors are non-decreasing sequences,
 stored in Elias-Fano form: the low bytes as they are, the high parts as a
 bitmap with a one for each element and a zero for each step up. Probabilities
-and back-off weights are quantised to a byte on a logarithmic scale.
+and back-off weights are quantised to two bytes on a logarithmic scale, which
+reaches down to 1e-16: the share of one word after a context seen 1e15 times.
 """
 
 from __future__ import annotations
@@ -16,18 +17,19 @@ import numpy as np
 # Successors are told apart by this many bits within their context.
 SUCCESSOR_BITS = 40
 # A quantised value q > 0 stands for 10 ** (-(q - 1) / STEPS); 0 stands for nothing.
-STEPS = 32.0
+STEPS = 4096.0
+LEVELS = (1 << 16) - 1
 DISCOUNT = 0.75
 
 
 def quantised(p: np.ndarray) -> np.ndarray:
     with np.errstate(divide="ignore"):
         q = 1 + np.rint(-STEPS * np.log10(p))
-    return np.where(p > 0, np.clip(q, 1, 255), 0).astype(np.uint8)
+    return np.where(p > 0, np.clip(q, 1, LEVELS), 0).astype(np.uint16)
 
 
 def restored(q: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0.0], 10 ** (-np.arange(255) / STEPS)])[q]
+    return np.concatenate([[0.0], 10 ** (-np.arange(LEVELS) / STEPS)])[q]
 
 
 def mapped(a: np.ndarray) -> np.ndarray:
@@ -135,10 +137,10 @@ class Trie:
         known = at >= 0
         place = np.where(known, at, 0)
         if not self.contexts.n:
-            return np.zeros(len(at), np.int64), np.ones(len(at), np.uint8), np.zeros(len(successors), np.uint8)
+            return np.zeros(len(at), np.int64), np.ones(len(at), np.uint16), np.zeros(len(successors), np.uint16)
         start = self.pointers[place].astype(np.int64)
         stop = np.where(known, self.pointers[place + 1].astype(np.int64), start)
         found = search(lambda i: unpacked(self.successors[i]), np.repeat(start, lengths), np.repeat(stop, lengths), successors)
-        share = np.zeros(len(found), np.uint8)
+        share = np.zeros(len(found), np.uint16)
         share[found >= 0] = self.shares[found[found >= 0]]
-        return np.where(known, self.counts[place], 0), np.where(known, self.backoffs[place], 1).astype(np.uint8), share
+        return np.where(known, self.counts[place], 0), np.where(known, self.backoffs[place], 1).astype(np.uint16), share

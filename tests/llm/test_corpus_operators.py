@@ -28,7 +28,7 @@ from tabwise.llm.packing import pack, pack_counts, sequences
 from tabwise.llm.scoring import score_texts
 from tabwise.llm.sharding import assign_shards, lookup_table
 from tabwise.llm.tokens import WordEncoder, token_pieces
-from tabwise.llm.trie import Monotone, Trie, restored
+from tabwise.llm.trie import Monotone, Trie, quantised, restored
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, rank int, piece string, size double"
 
@@ -329,6 +329,11 @@ def test_trie_answers_as_a_dictionary_does():
     assert np.allclose(restored(share), [2.25 / 4, 0, 0, 1.25 / 2], rtol=0.04) and np.allclose(restored(backoff), [1.5 / 4, 1, 0.75 / 2], rtol=0.04)
 
 
+def test_small_shares_keep_their_size():
+    shares = 0.25 / np.array([1e3, 1e8, 1e10, 1e14])
+    assert np.allclose(restored(quantised(shares)) / shares, 1, rtol=0.04)
+
+
 def test_pipeline_over_odd_rows(spark, tmp_path):
     import corpus_pipeline
 
