@@ -16,7 +16,7 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwise.llm.common import saved
@@ -146,9 +146,10 @@ def site_noise(pages: DataFrame, least_pages: int = 5, importance: float = 0.2)
     c, n = F.col("count"), F.sum("count")
     entropy = counts.groupBy("host", "path", F.col("v.view").alias("view")).agg(
         n.alias("n"), (F.log(n) - F.sum(c * F.log(c)) / n).alias("bits"))
-    node = entropy.groupBy("host", "path").agg(F.max("n").alias("n"), F.max(F.col("bits") / F.log(F.col("n") + 1)).alias("varies"))
-    most = F.max(F.when(F.col("path") == "", F.col("varies"))).over(Window.partitionBy("host"))
-    low = node.withColumn("most", most).where((F.col("path") != "") & (F.col("n") >= least_pages) & (F.col("most") > 0.5)
+    node = saved(entropy.groupBy("host", "path").agg(
+        F.max("n").alias("n"), F.max(F.col("bits") / F.log(F.col("n") + 1)).alias("varies")), "site-nodes")
+    whole = node.where(F.col("path") == "").select("host", F.col("varies").alias("most"))
+    low = node.join(whole, "host").where((F.col("path") != "") & (F.col("n") >= least_pages) & (F.col("most") > 0.5)
                                          & (F.col("varies") < importance * F.col("most")))
     return low.groupBy("host").agg(F.sort_array(F.collect_list("path")).alias("paths"))
 

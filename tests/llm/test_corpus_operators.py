@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from tabwise.llm import jobs, scoring
 from tabwise.llm.buckets import compare, components, grouped
 from tabwise.llm.credentials import find_secrets, masked, secret_spans
-from tabwise.llm.extraction import extract_text, page_blocks
+from tabwise.llm.extraction import extract_text, page_blocks, site_noise
 from tabwise.llm.language import fit_languages, identify
 from tabwise.llm.mixing import mix
 from tabwise.llm.near_texts import near_texts
@@ -256,6 +256,13 @@ def test_text_of_copied_articles_stays(spark):
     assert {found[i] for i in (11, *range(20, 40))} == {"Story 11\nOwn list"}
 
 
+def test_nodes_of_a_site_are_not_gathered_in_one_window(spark):
+    pages = spark.createDataFrame([("a.example", f"<body><div>Top</div><p id=p{i}>Text {i}</p></body>") for i in range(9)], "host string, html string")
+    noise = site_noise(pages)
+    assert [tuple(r) for r in noise.collect()] == [("a.example", ["/body/div"])]
+    assert "Window" not in noise._jdf.queryExecution().toString()
+
+
 def test_credentials_by_form_and_by_name(spark):
     key = "AKIA" + "Q" * 16
     text = f'é password="abcdef" token: ab {key} {"0f" * 12}'
