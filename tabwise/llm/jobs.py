@@ -16,6 +16,7 @@ from tabwise.llm.near_texts import near_texts
 from tabwise.llm.near_vectors import near_vectors
 from tabwise.llm.neighbours import nearest
 from tabwise.llm.packing import pack
+from tabwise.llm.ranking import search_documents
 from tabwise.llm.scoring import score_texts
 from tabwise.llm.sharding import assign_shards
 from tabwise.llm.tokens import token_pieces
@@ -93,3 +94,8 @@ def find_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings by inner product for every twentieth id."""
     return nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that best match the words of each benchmark item."""
+    return search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
