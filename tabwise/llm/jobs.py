@@ -19,6 +19,7 @@ from tabwise.llm.packing import pack
 from tabwise.llm.ranking import search_documents
 from tabwise.llm.scoring import score_texts
 from tabwise.llm.sharding import assign_shards
+from tabwise.llm.text_quality import fit_quality, rate_texts
 from tabwise.llm.tokens import token_pieces
 from tabwise.sources.tables import read_table
 
@@ -99,3 +100,13 @@ def search_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 documents that best match the words of each benchmark item."""
     return search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def rate_documents(spark: SparkSession, tables_dir: str, least: float = 0.3) -> DataFrame:
+    """The quality of every document, learnt from the labels of four fifths of them by id."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = in_share(F.col("doc_id"), 5, 0)
+    model = fit_quality(docs, labels.select("doc_id", F.col("quality").alias("label")), ~held_out)
+    score = F.col("quality_score")
+    return rate_texts(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= least).cast("int").alias("predicted"))
