@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwise.sources.tables import checkpointed
+
 BOUNDS_ACCURACY = 2000
 # Rows that one window task should sort; larger groups get more buckets.
 BUCKET_ROWS = 1_000_000
@@ -114,6 +116,24 @@ def running_totals(df: DataFrame, by: list[str], order: list[str], sums: list[st
     return out.drop(*drop)
 
 
+def ranked(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``df`` with its 1-based position ``name`` in the given order, which should leave no ties.
+
+    Rows are dealt out by ranges of all ``order`` columns together, so many
+    rows that are equal in the first one are still shared by several tasks.
+    The ranges are saved before they are counted, as another run of the plan
+    may cut them elsewhere.
+    """
+    parts = checkpointed(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition.
+    offsets = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_part").orderBy(*order)
+    return (parts.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + F.row_number().over(inside))
+            .drop("_part", "_offset"))
+
+
 def quantiles_from_counts(counts: DataFrame, by: list[str], value: str, count: str,
                           probs: list[float], n_buckets: int | None = None) -> DataFrame:
     """Exact, linearly interpolated quantiles from a table of distinct values and counts.

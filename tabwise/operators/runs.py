@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwise.functions.columns import double_text, round_half_up
-from tabwise.functions.ordered import running_totals
+from tabwise.functions.ordered import ranked
 
 FINISHED = "FINISHED"
 FLOOR_METRICS = {"accuracy": "accuracy_floor", "f1": "f1_floor",
@@ -77,27 +77,28 @@ def _check_ranking(runs: DataFrame, latest: DataFrame, experiment: str, metric:
         raise RunQueryError(f"metric {metric!r} is null for every finished run of {experiment!r}")
 
 
-def ranked_runs(runs: DataFrame, latest: DataFrame, experiment: str, metric: str,
-                check: bool = True) -> DataFrame:
-    """Finished runs of one experiment with a value of ``metric``, unordered, with ``rank``.
+def scored_runs(runs: DataFrame, latest: DataFrame, experiment: str, metric: str) -> DataFrame:
+    """Finished runs of one experiment that have a ``value`` of ``metric``; an error says why if there are none."""
+    _check_ranking(runs, latest, experiment, metric)
+    finished = runs.where((F.col("experiment_name") == F.lit(experiment)) & (F.col("status") == FINISHED))
+    return metric_values(finished, latest, metric).where(F.col("value").isNotNull())
 
-    Rank 1 is the highest value; ties go to the smaller run_id. Ranks come
-    from bucketed running counts, so a large experiment is not sorted in one task.
+
+def ranked_runs(scored: DataFrame) -> DataFrame:
+    """``scored`` with ``rank``: 1 is the highest value, ties go to the smaller run_id.
+
+    Rows are dealt out by ranges of value and run_id together, so runs that
+    all tie are still shared by many tasks.
     """
-    if check:
-        _check_ranking(runs, latest, experiment, metric)
-    vals = metric_values(runs.where((F.col("experiment_name") == F.lit(experiment)) &
-                                    (F.col("status") == FINISHED)), latest, metric)
-    vals = vals.where(F.col("value").isNotNull()).withColumn("_neg", -F.col("value")) \
-               .withColumn("_one", F.lit(1))
-    ranked = running_totals(vals, [], ["_neg", "run_id"], ["_one"])
-    return ranked.withColumn("rank", F.col("cum__one").cast("int")).drop("_neg", "_one", "cum__one")
+    return ranked(scored, [F.desc("value"), F.asc("run_id")], "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
-def top_runs(ranked: DataFrame, n: int) -> DataFrame:
+def top_runs(scored: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` of ``ranked_runs``; only these are sorted and ranked."""
     if n < 1:
         raise RunQueryError("N must be at least 1")
-    return ranked.where(F.col("rank") <= n)
+    order = [F.desc("value"), F.asc("run_id")]
+    return scored.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def best_runs(runs: DataFrame, latest: DataFrame, metric: str) -> DataFrame:
@@ -119,10 +120,10 @@ def metric_maps(latest: DataFrame, drop_nan: bool = True) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("metrics"))
 
 
-def by_model_type(ranked: DataFrame) -> DataFrame:
+def by_model_type(scored: DataFrame) -> DataFrame:
     """Per family (NULL as Unknown): mean_value, max_value, run_count and position by max_value."""
     fam = F.coalesce(F.col("model_type"), F.lit("Unknown"))
-    g = ranked.groupBy(fam.alias("model_type")).agg(
+    g = scored.groupBy(fam.alias("model_type")).agg(
         F.avg("value").alias("mean_value"), F.max("value").alias("max_value"),
         F.count(F.lit(1)).cast("bigint").alias("run_count"))
     # One row per family: a small table, so one window over it is cheap.
@@ -154,6 +155,18 @@ def threshold_failures(runs: DataFrame, latest: DataFrame, configs: DataFrame) -
     return j.where(F.col("value") < F.col("floor")).select("run_id", "metric", "value", "floor")
 
 
+def missed_floors(params: DataFrame, latest: DataFrame) -> DataFrame:
+    """(run_id, missed): the metrics of each run that are strictly below the floor logged among its parameters.
+
+    Metrics without a floor, or that the run lacks, are not missed; runs that miss nothing are not returned.
+    """
+    floors = params.where(F.col("key").isin([f"metrics.{m}" for m in FLOOR_METRICS])).select(
+        "run_id", F.substring_index("key", ".", -1).alias("key"), F.col("value").try_cast("double").alias("floor"))
+    values = latest.select("run_id", "key", round_half_up(F.col("value"), 4).alias("value"))
+    low = values.join(floors, ["run_id", "key"]).where(~F.isnan("value") & (F.col("value") < F.col("floor")))
+    return low.groupBy("run_id").agg(F.sort_array(F.collect_list("key")).alias("missed"))
+
+
 def quality_gate(runs: DataFrame, failures: DataFrame) -> DataFrame:
     fin = runs.where(F.col("status") == FINISHED).select("run_id", "experiment_name")
     counts = failures.groupBy("run_id").agg(F.count(F.lit(1)).alias("_f"))

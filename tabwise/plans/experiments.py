@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabwise.operators import runs as ops
 from tabwise.sources import runstore
-from tabwise.sources.tables import output_dir, read_table, work_dir
+from tabwise.sources.tables import checkpointed, output_dir, read_table, work_dir
 
 DEFAULT_EXPERIMENT = "attrition-nightly"
 DEFAULT_METRIC = "f1"
@@ -33,15 +33,15 @@ def run_reproducibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.repeated_runs(runs, params, ops.latest_metrics(metrics))
 
 
-def _ranked(spark, tables_dir, experiment, metric):
+def _scored(spark, tables_dir, experiment, metric):
     runs, _, metrics = _store(spark, tables_dir)
-    return ops.ranked_runs(runs, ops.latest_metrics(metrics), experiment, metric)
+    return ops.scored_runs(runs, ops.latest_metrics(metrics), experiment, metric)
 
 
 def rank_runs(spark: SparkSession, tables_dir: str, experiment: str = DEFAULT_EXPERIMENT,
               metric: str = DEFAULT_METRIC) -> DataFrame:
     """Finished runs of one experiment ranked by one metric, best first."""
-    r = _ranked(spark, tables_dir, experiment, metric)
+    r = ops.ranked_runs(_scored(spark, tables_dir, experiment, metric))
     return r.select("rank", "run_id", "run_name", "model_type", "value")
 
 
@@ -50,7 +50,7 @@ def top_runs(spark: SparkSession, tables_dir: str, experiment: str = DEFAULT_EXP
     """The first N ranked runs of one experiment."""
     if n < 1:
         raise ops.RunQueryError("N must be at least 1")
-    r = _ranked(spark, tables_dir, experiment, metric)
+    r = _scored(spark, tables_dir, experiment, metric)
     return ops.top_runs(r, n).select("rank", "run_id", "model_type", "value")
 
 
@@ -65,7 +65,7 @@ def run_summary(spark: SparkSession, tables_dir: str, experiment: str = DEFAULT_
     """Each ranked run with its ranking value and all its non-NaN current metrics."""
     runs, _, metrics = _store(spark, tables_dir)
     latest = ops.latest_metrics(metrics)
-    r = ops.ranked_runs(runs, latest, experiment, metric)
+    r = ops.scored_runs(runs, latest, experiment, metric)
     maps = ops.metric_maps(latest)
     j = r.join(maps, "run_id", "left")
     return j.select("run_id", "run_name", "model_type", "value",
@@ -75,7 +75,7 @@ def run_summary(spark: SparkSession, tables_dir: str, experiment: str = DEFAULT_
 def runs_by_model_type(spark: SparkSession, tables_dir: str, experiment: str = DEFAULT_EXPERIMENT,
                        metric: str = DEFAULT_METRIC) -> DataFrame:
     """Mean, best and count of the ranking metric per model family."""
-    r = _ranked(spark, tables_dir, experiment, metric)
+    r = _scored(spark, tables_dir, experiment, metric)
     return ops.by_model_type(r).select("position", "model_type", "mean_value", "max_value", "run_count")
 
 
@@ -90,7 +90,7 @@ def analyze_runs(spark: SparkSession, tables_dir: str, experiment: str = DEFAULT
     """Ranked count, top N, best run and per-family summary of one experiment, as sections."""
     if n < 1:
         raise ops.RunQueryError("N must be at least 1")
-    r = _ranked(spark, tables_dir, experiment, metric).cache()
+    r = checkpointed(_scored(spark, tables_dir, experiment, metric).select("run_id", "model_type", "value"))
     null_s, null_d, null_l = (F.lit(None).cast(t) for t in ("string", "double", "bigint"))
     total = r.agg(F.count(F.lit(1)).cast("bigint").alias("run_count")).select(
         F.lit("total").alias("section"), F.lit(1).alias("position"), null_s.alias("run_id"),

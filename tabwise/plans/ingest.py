@@ -27,6 +27,23 @@ def ingest_extract(spark: SparkSession, tables_dir: str, out: str | None = None)
     return spark.read.parquet(os.path.join(out, "records"))
 
 
+def infer_extract_types(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Finds the type of every column of the extract files and writes their lines as one typed table.
+
+    Nothing about the columns is declared: names come from the headers and
+    types from all values. Returns one row per column.
+    """
+    named = extract.named_fields(read_table(spark, tables_dir, "extract_lines")).persist()
+    out = output_dir(spark, out, "inferred_extract")
+    extract.column_types(named).write.mode("errorifexists").parquet(os.path.join(out, "columns"))
+    found = spark.read.parquet(os.path.join(out, "columns"))
+    # One entry per header name.
+    types = {r["column_name"]: r["inferred_type"] for r in found.orderBy("column_name").collect()}
+    extract.typed_table(named, types).write.mode("errorifexists").parquet(os.path.join(out, "records"))
+    named.unpersist()
+    return found
+
+
 LATEST_FIRST = ["batch_id", "extracted_at", "record_id"]
 
 

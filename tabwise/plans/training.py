@@ -6,8 +6,9 @@ import datetime
 import json
 import os
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
+from contextlib import closing
 from functools import cached_property
 from typing import Any
 
@@ -20,8 +21,9 @@ from tabwise.operators import evaluation, models, quality
 from tabwise.operators import runs as run_ops
 from tabwise.plans.quality import REQUIRED_COLUMNS, ValidationError, validation_rules
 from tabwise.plans.sampling import SPLIT_SEED, TEST_SHARE, labelled, split_labelled
-from tabwise.sources.tables import (ensure_checkpoint_dir, fresh_dir, hr_table, load_spec, read_table,
-                                    work_dir)
+from tabwise.sources import runstore
+from tabwise.sources.tables import (checkpointed, ensure_checkpoint_dir, fresh_dir, hr_table, load_spec,
+                                    read_table, work_dir)
 
 TRAIN_BATCH = "2026-12"
 HISTORY_BATCH = "2026-05"
@@ -39,6 +41,11 @@ def _configs(spark, tables_dir) -> dict:
     return models.config_rows(read_table(spark, tables_dir, "model_configs"))
 
 
+def run_store(spark: SparkSession) -> str:
+    """The session's run store, in the shared folder; run queries take it as their tables folder."""
+    return work_dir(spark, "run_store")
+
+
 def fit_preparation(df: DataFrame, spec, drop=()) -> models.FeaturePrepModel:
     """Fills and levels learnt over the given rows (all kept rows, as the suite does).
 
@@ -236,61 +243,75 @@ def failures(metrics: dict, config: dict) -> list[str]:
     return out
 
 
-def log_run(spark, store: str, experiment: str, configs: DataFrame, config: dict, metrics: dict,
-            data_version: str, status: str = "FINISHED") -> str:
-    """Appends one run (runs, run_params, run_metrics rows) to the run store; returns its id."""
-    run_id = uuid.uuid4().hex
-    now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    run = spark.createDataFrame(
-        [(run_id, experiment, config.get("title"), config["model_type"], config["config_name"], status,
-          now, now, data_version, None)],
-        "run_id string, experiment_name string, run_name string, model_type string, config_name string, "
-        "status string, start_time timestamp_ntz, end_time timestamp_ntz, data_version string, "
-        "description string")
-    run.write.mode("append").parquet(os.path.join(store, "runs"))
-    cfg = configs.where(F.col("config_name") == F.lit(config["config_name"]))
-    params = run_ops.flatten_params(cfg, "config_name", ["title"],
-                                    {f: f"metrics.{m}" for m, f in run_ops.FLOOR_METRICS.items()})
-    params.select(F.lit(run_id).alias("run_id"), "key", "value").write.mode("append") \
-          .parquet(os.path.join(store, "run_params"))
-    spark.createDataFrame([(run_id, k, float(v), 0, now) for k, v in metrics.items()],
-                          "run_id string, key string, value double, step bigint, logged_at timestamp_ntz") \
-         .write.mode("append").parquet(os.path.join(store, "run_metrics"))
-    return run_id
-
-
-def fit_each(spark, tables_dir: str, batch: str, configs: dict[str, dict],
-             use: Callable[[str, PipelineModel, Prepared], Any], parallelism: int = 4) -> dict[str, Any]:
-    """Fits every configuration on the training rows of a batch; returns what ``use`` makes of each model.
+def log_runs(spark: SparkSession, store: str, experiment: str, table: DataFrame, runs: list[tuple[dict, dict]],
+             data_version: str, models_dir: str | None = None) -> list[str]:
+    """Appends finished runs to the run store and returns their ids.
 
+    ``runs`` holds the configuration and the metrics of each, ``table`` the
+    configurations they come from. However many there are, each table of the
+    store is written once.
+    """
+    now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    ids = [uuid.uuid4().hex for _ in runs]
+    note = None if models_dir is None else f"model saved in {models_dir}"
+    rows = [(i, experiment, c.get("title"), c["model_type"], c["config_name"], run_ops.FINISHED, now, now, data_version, note)
+            for i, (c, _) in zip(ids, runs, strict=True)]
+    named = spark.createDataFrame([(i, c["config_name"]) for i, (c, _) in zip(ids, runs, strict=True)], "run_id string, config_name string")
+    params = run_ops.flatten_params(table, "config_name", ["title"], {f: f"metrics.{m}" for m, f in run_ops.FLOOR_METRICS.items()})
+    metrics = [(i, k, float(v), 0, now) for i, (_, found) in zip(ids, runs, strict=True) for k, v in found.items()]
+    runstore.append_runs(store, spark.createDataFrame(rows, runstore.RUNS),
+                         params.join(F.broadcast(named), "config_name").select("run_id", "key", "value"),
+                         spark.createDataFrame(metrics, runstore.RUN_METRICS))
+    return ids
+
+
+def fit_each(spark: SparkSession, tables_dir: str, batch: str, configs: dict[str, dict],
+             use: Callable[[str, PipelineModel, Prepared], Any], parallelism: int = 4) -> Iterator[tuple[str, Any]]:
+    """Fits every configuration on the training rows of a batch; yields what ``use`` makes of each model.
+
+    Results come with their configuration's name as they are ready.
     Configurations that drop the same features share one prepared, persisted
     input. Fits are independent Spark jobs; running a few at once keeps the
-    executors busy while small fits wait on the driver.
+    executors busy while small fits wait on the driver. Closing the iterator
+    early starts no further fit and cancels those that are running.
     """
     by_drop: dict[tuple, list[str]] = {}
     for name, config in configs.items():
         by_drop.setdefault(_drop(config), []).append(name)
-    found = {}
+    context, tag = spark.sparkContext, f"fits-{uuid.uuid4().hex}"
+
+    def fitted(name: str, prepared: Prepared) -> Any:
+        context.addJobTag(tag)
+        return use(name, _fit(spark, prepared, configs[name]), prepared)
+
     for drop, group in by_drop.items():
         prepared = Prepared(spark, tables_dir, batch, drop=drop)
+        pool = ThreadPoolExecutor(max_workers=max(1, parallelism))
+        started = {pool.submit(fitted, name, prepared): name for name in group}
         try:
-            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                results = pool.map(lambda n, p=prepared: use(n, _fit(spark, p, configs[n]), p), group)
-                found.update(zip(group, results, strict=True))
+            for done in as_completed(started):
+                yield started[done], done.result()
         finally:
+            pool.shutdown(wait=False, cancel_futures=True)
+            # A fit is many jobs, and one that is between two of them has to be met again.
+            while running := [f for f in started if not f.done()]:
+                context.cancelJobsWithTag(tag)
+                wait(running, timeout=0.5)
             prepared.release()
-    return found
 
 
 def train_suite(spark: SparkSession, tables_dir: str, batch: str = TRAIN_BATCH,
                 experiment: str = SUITE_EXPERIMENT, strict: bool = True,
-                configs: list[str] | None = None, parallelism: int = 4) -> DataFrame:
+                configs: list[str] | None = None, parallelism: int = 4,
+                stop_early: bool = False, store: str | None = None) -> DataFrame:
     """Trains, evaluates, logs and gates every configuration on one batch.
 
     Validates and profiles the input first, prepares and persists it once,
     fits one MLlib model per configuration, saves each with its preparation
-    and appends one run per configuration to the run store. With ``strict``
-    the job raises after logging when any run misses a floor.
+    and appends one run per configuration to the run store (by default that
+    of the session). With ``strict`` the job raises after logging when any
+    run misses a floor. With ``stop_early`` it raises at the first such run,
+    which is logged, and neither starts nor finishes the others.
     """
     spec = load_spec(spark, tables_dir)
     raw = hr_table(spark, tables_dir, batch)
@@ -307,33 +328,53 @@ def train_suite(spark: SparkSession, tables_dir: str, batch: str = TRAIN_BATCH,
     table = read_table(spark, tables_dir, "model_configs")
     all_configs = models.config_rows(table)
     names = configs or sorted(all_configs)
-    store = work_dir(spark, "run_store")
+    store = store or run_store(spark)
 
     def tested(name: str, model, prepared: Prepared) -> tuple:
-        models.save_model(model, _model_dir(spark, os.path.join(experiment, name)))
-        return test_metrics(_score_prepared(model, prepared.side("test"), ["label"])), prepared.sizes, prepared.n_features
+        path = _model_dir(spark, os.path.join(experiment, name))
+        models.save_model(model, path)
+        return test_metrics(_score_prepared(model, prepared.side("test"), ["label"])), prepared.sizes, prepared.n_features, path
 
-    fitted = fit_each(spark, tables_dir, batch, {n: all_configs[n] for n in names}, tested, parallelism)
     results = []
-    for name in names:
-        config, (metrics, size, width) = all_configs[name], fitted[name]
-        logged = dict(metrics, train_size=float(size.get("train", 0)),
-                      test_size=float(size.get("test", 0)), n_features=float(width))
-        log_run(spark, store, experiment, table, config, logged, data_version)
-        failed = failures(metrics, config)
-        results.append((name, config["model_type"], size.get("train", 0), size.get("test", 0),
-                        width, metrics.get("accuracy"), metrics.get("precision"),
-                        metrics.get("recall"), metrics.get("f1"), not failed))
-    out = spark.createDataFrame(results, "config_name string, model_type string, train_size bigint, "
-                                         "test_size bigint, n_features bigint, accuracy double, "
-                                         "precision double, recall double, f1 double, passed boolean")
+    with closing(fit_each(spark, tables_dir, batch, {n: all_configs[n] for n in names}, tested, parallelism)) as fits:
+        for name, (metrics, size, width, path) in fits:
+            config = all_configs[name]
+            sizes = {"train_size": size.get("train", 0), "test_size": size.get("test", 0), "n_features": width}
+            log_runs(spark, store, experiment, table, [(config, metrics | sizes)], data_version, path)
+            failed = failures(metrics, config)
+            if failed and stop_early:
+                raise GateFailed(f"{name} missed floors: {failed}")
+            results.append((name, config["model_type"], *sizes.values(), *[metrics.get(m) for m in SUITE_METRICS], not failed))
+    out = spark.createDataFrame(sorted(results), "config_name string, model_type string, train_size bigint, "
+                                                 "test_size bigint, n_features bigint, accuracy double, "
+                                                 "precision double, recall double, f1 double, passed boolean")
     out = _materialise(spark, out, "train_suite")
     if strict and any(not r[-1] for r in results):
-        raise GateFailed(f"runs missed a floor: {[r[0] for r in results if not r[-1]]} "
+        raise GateFailed(f"runs missed a floor: {sorted(r[0] for r in results if not r[-1])} "
                          f"(input profile {profile})")
     return out
 
 
+def suite_report(spark: SparkSession, tables_dir: str, batch: str = TRAIN_BATCH, metric: str = "f1",
+                 strict: bool = False, configs: list[str] | None = None, store: str | None = None) -> DataFrame:
+    """Runs the suite as a new experiment and ranks what it has logged, with the figures of each model family.
+
+    The ranking reads the run store alone. With ``strict`` the suite stops at
+    the first run that misses a floor, and the job fails.
+    """
+    store, experiment = store or run_store(spark), f"{SUITE_EXPERIMENT}-{uuid.uuid4().hex}"
+    train_suite(spark, tables_dir, batch, experiment, strict, configs, stop_early=strict, store=store)
+    runs, params, metrics = runstore.read_runs(spark, store)
+    latest = run_ops.latest_metrics(metrics)
+    # One row per configuration of the suite from here on.
+    found = checkpointed(run_ops.ranked_runs(run_ops.scored_runs(runs, latest, experiment, metric)))
+    families = found.groupBy("model_type").agg(F.count(F.lit(1)).alias("family_runs"), F.avg("value").alias("family_mean"),
+                                               F.max("value").alias("family_best"))
+    return (found.join(families, "model_type").join(run_ops.missed_floors(params, latest), "run_id", "left")
+            .select("rank", "run_id", "config_name", "model_type", "value", F.col("missed").isNull().alias("passed"),
+                    "family_runs", "family_mean", "family_best"))
+
+
 def ci_validation_run(spark: SparkSession, tables_dir: str, batch: str = TRAIN_BATCH,
                       config_name: str = CI_CONFIG, strict: bool = True) -> DataFrame:
     """Trains one configuration, saves model and metrics JSON, logs the run and gates it.
@@ -367,7 +408,7 @@ def ci_validation_run(spark: SparkSession, tables_dir: str, batch: str = TRAIN_B
     out_dir = fresh_dir(spark, "ci", config_name)
     doc = spark.createDataFrame([(json.dumps(values, sort_keys=True),)], "value string")
     doc.coalesce(1).write.mode("errorifexists").text(os.path.join(out_dir, "metrics.json"))
-    log_run(spark, work_dir(spark, "run_store"), "attrition-ci", table, config, values, data_version)
+    log_runs(spark, run_store(spark), "attrition-ci", table, [(config, values)], data_version, path)
     rows = spark.createDataFrame([(k, float(v), passed) for k, v in values.items()],
                                  "metric string, value double, passed boolean")
     if strict and not passed:
