@@ -205,12 +205,13 @@ def clean_table(df: DataFrame, numeric: list[str], categorical: list[str]) -> Da
     return df.select(*cols)
 
 
-def prepare_monitoring(df: DataFrame, features: list[str]) -> DataFrame:
+def prepare_monitoring(df: DataFrame, features: list[str], retype: bool = False) -> DataFrame:
     """Projects to ``features`` and fills by the column's type, not its declared role.
 
     Numeric columns (int or double) take the exact median and come out as
     doubles; other columns take their most frequent value; a column with no
-    value at all becomes the text ``Unknown``.
+    value at all becomes the text ``Unknown``. A numeric column can only do so
+    with ``retype``, which makes it a text column; otherwise it stays NULL.
     """
     _check_columns(df, features)
     nums = numeric_columns(df, features)
@@ -230,7 +231,9 @@ def prepare_monitoring(df: DataFrame, features: list[str]) -> DataFrame:
     cols = []
     for c in features:
         v = fills[c]
-        if c in nums:
+        if c in nums and v is None and retype:
+            cols.append(F.lit("Unknown").alias(c))
+        elif c in nums:
             x = clean_double(df, c)
             cols.append((F.coalesce(x, F.lit(float(v))) if v is not None else x).alias(c))
         else:

@@ -130,7 +130,8 @@ def column_drift(spark: SparkSession, tables_dir: str, reference: str = REFERENC
 def score_prepared(reference: DataFrame, current: DataFrame, features: list[str],
                    threshold: float, max_share: float) -> tuple[DataFrame, DataFrame]:
     """Drift report rows of two prepared samples, plus the per-value counts behind them."""
-    numeric = dr.numeric_typed(reference, features)
+    # A column without values on one side is text there, and is compared value by value.
+    numeric = [c for c in dr.numeric_typed(reference, features) if c in dr.numeric_typed(current, features)]
     counts = materialised_counts(reference, current, features, [])
     rows = reference.count()
     table = dr.drift_table(counts, [], features, numeric, rows, threshold)
@@ -174,8 +175,8 @@ def monitor_drift(spark: SparkSession, tables_dir: str, reference: str = REFEREN
     """
     spec, ref, cur = _two_batches(spark, tables_dir, reference, current)
     features = spec.features
-    ref_p = prepare_monitoring(ref, features)
-    cur_p = prepare_monitoring(cur, features)
+    ref_p = prepare_monitoring(ref, features, retype=True)
+    cur_p = prepare_monitoring(cur, features, retype=True)
     report, counts = score_prepared(ref_p, cur_p, features, threshold, max_share)
     out = output_dir(spark, out, "monitor_drift")
     written = _write_report(spark, report, counts, out)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabwise.operators import drift as dr
+from tabwise.operators.impute import prepare_monitoring
 from tabwise.plans.drift import batch_drift, score_prepared
 
 
@@ -66,3 +68,14 @@ def test_report_share_and_kind(spark):
     rows = {r["column_name"]: r for r in report.collect()}
     assert rows["x"]["kind"] == "numeric" and rows["k"]["kind"] == "categorical"
     assert all(r["drift_share"] == 0.0 and r["passed"] for r in rows.values())
+
+
+def test_a_numeric_column_that_vanishes_drifts(spark):
+    rows = spark.range(3000).select((F.col("id") % 50).cast("double").alias("x"), (F.col("id") % 7).cast("int").alias("y"), F.lit("a").alias("z"))
+    gone = rows.withColumn("x", F.lit(None).cast("double"))
+    prepared = [prepare_monitoring(df, ["x", "y", "z"], retype=True) for df in (rows, gone)]
+    report = {r["column_name"]: r for r in score_prepared(*prepared, ["x", "y", "z"], 0.05, 0.15)[0].collect()}
+    assert {c: r["drifted"] for c, r in report.items()} == {"x": True, "y": False, "z": False}
+    assert report["x"]["kind"] == "categorical" and not report["x"]["passed"]
+    both = score_prepared(prepared[1], prepared[1], ["x", "y", "z"], 0.05, 0.15)[0]
+    assert both.where("drifted").isEmpty()
