@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwise.llm.common import saved
+from tabwise.llm.common import pieces, saved
 
 CHUNK = 1024
 TILE = ["bucket", "low", "high"]
@@ -86,7 +86,7 @@ def compare(rows: DataFrame, work: Callable[[pa.Table, Iterator], pa.Table], sch
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         last = None
-        for batch in batches:
+        for batch in pieces(batches):
             if not batch.num_rows:
                 continue
             keys = np.stack([batch.column(k).to_numpy() for k in TILE])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,23 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def pieces(batches: Iterable[pa.RecordBatch], most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of bounded size, so that what a task makes of one at a time stays small.
+
+    Spark counts rows when it cuts batches, however long their texts are. A
+    row that is larger alone comes by itself.
+    """
+    for batch in batches:
+        ahead = [batch]
+        while ahead:
+            part = ahead.pop()
+            if part.num_rows > 1 and part.nbytes > most_bytes:
+                half = part.num_rows // 2
+                ahead += [part.slice(half), part.slice(0, half)]
+            else:
+                yield part
+
+
 def in_share(doc_id: Column, modulus: int, remainder: int) -> Column:
     """Whether a document belongs to one of ``modulus`` fixed shares of all ids; never for a null id."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % modulus == remainder, F.lit(False))

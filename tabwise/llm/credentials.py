@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabwise.llm.common import pieces
+
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()),
                                   T.StructField("end", T.LongType())]))
 KINDS = ("assign", "access", "hex", "literal")
@@ -121,7 +123,7 @@ def find_secrets(docs: DataFrame, mask: str | None = None) -> DataFrame:
     schema = T.StructType([*docs.schema, T.StructField("secrets", SPANS)])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             spans, texts = [], []
             for value in batch.column(at):
                 text = value.as_py()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwise.llm.buckets import Groups, compare, grouped
-from tabwise.llm.common import saved
+from tabwise.llm.common import pieces, saved
 from tabwise.llm.words import WordNumbers, mixed
 
 BIN_BITS = 9
@@ -86,7 +86,7 @@ def near_texts(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
     ``doc_id`` link nothing and are returned with a null component.
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found = shingles(text.as_py(), width)
@@ -122,7 +122,7 @@ def near_texts(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
     candidates = saved(grouped(members, lambda pairs: compare(pairs.join(sketches, "id"), likely, "a long, b long")), "candidates")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             sets = [shingles(t.as_py(), width).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
 

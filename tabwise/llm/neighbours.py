@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from tabwise.llm.near_vectors import _matrix, usable
 
-QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 16384
+# Components of the vectors in a block; the more dimensions, the fewer vectors.
+QUERY_BLOCK, CANDIDATE_BLOCK = 1 << 18, 1 << 20
+# Components of the pairs that are computed again at a time.
+EXACT = 1 << 21
 # Candidates multiplied at a time, and dimensions whose integer products a 32-bit float adds up exactly.
 STRIP, EXACT_DIMENSIONS = 2048, 1024
 
@@ -52,7 +55,9 @@ def best_of_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
         if len(x) > k:
             floor = np.maximum(floor, np.partition(low, len(x) - k, axis=1)[:, len(x) - k])
         i, j = np.nonzero((near + bound >= floor[:, None]) & ~own)
-        for n, score, other in zip(i.tolist(), (queries[i] * x[j]).sum(1).tolist(), x_ids[j].tolist(), strict=True):
+        step = max(1, EXACT // x.shape[1])
+        scores = [(queries[i[a : a + step]] * x[j[a : a + step]]).sum(1) for a in range(0, len(i), step)]
+        for n, score, other in zip(i.tolist(), np.concatenate([*scores, []]).tolist(), x_ids[j].tolist(), strict=True):
             if len(heaps[n]) < k:
                 heapq.heappush(heaps[n], (score, -other))
             else:
@@ -69,11 +74,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     candidates. Vectors that are null, zero or hold null or non-finite
     components, and rows without an id, take no part. Repeated ids count once,
     with the smallest of their vectors. Only vectors of one dimension meet.
+    Of equal candidates only those that can be among the nearest are compared.
     """
     found = (vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).groupBy("vec_id")
              .agg(F.min("embedding").alias("embedding")).withColumn("size", F.size("embedding")))
     asked = found.where(is_query)
-    blocks = [1 + n // size for n, size in ((asked.count(), QUERY_BLOCK), (found.count(), CANDIDATE_BLOCK))]
+    # A query's nearest hold at most k of equal vectors, those with the smallest ids, itself not counted.
+    alike = Window.partitionBy("embedding").orderBy("vec_id")
+    found = found.withColumn("nth", F.row_number().over(alike)).where(F.col("nth") <= k + 1).drop("nth")
+    blocks = [1 + (df.agg(F.sum("size")).first()[0] or 0) // most for df, most in ((asked, QUERY_BLOCK), (found, CANDIDATE_BLOCK))]
     dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = asked.withColumn("q", dealt(blocks[0])).withColumn("c", every(blocks[1])).groupBy("size", "q", "c")

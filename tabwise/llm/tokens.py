@@ -12,8 +12,10 @@ import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from tabwise.llm.common import pieces
+
 # Words remembered by a worker before it starts afresh (about 200 bytes each).
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -99,7 +101,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
         if key not in _encoders:
             _encoders[key] = WordEncoder(definition)
         encoder = _encoders[key]
-        for batch in batches:
+        for batch in pieces(batches, 1 << 20):
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 rows = []

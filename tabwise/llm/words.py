@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 # Words remembered before a worker starts afresh (about 150 bytes each).
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 class WordNumbers(dict):

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from tabwise.llm import jobs, scoring
 from tabwise.llm.buckets import compare, components, grouped
+from tabwise.llm.common import pieces
 from tabwise.llm.credentials import find_secrets, masked, secret_spans
 from tabwise.llm.extraction import extract_text, page_blocks, site_noise
 from tabwise.llm.language import fit_languages, identify
@@ -356,3 +357,20 @@ def test_pipeline_over_odd_rows(spark, tmp_path):
     assert {r["doc_id"] for r in packed} <= {*range(60), 102, None} and len(packed) > 60
     documents(spark, rows).limit(0).write.parquet(os.fspath(tmp_path / "empty" / "documents.parquet"))
     assert corpus_pipeline.run(spark, os.fspath(tmp_path / "empty")).count() == 0
+
+
+def test_neighbours_among_many_equal_vectors(spark):
+    rng = np.random.default_rng(31)
+    x = rng.integers(-3, 4, (900, 8)).astype(np.float32) + np.float32(0.5)
+    x[::2] = x[0]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = sorted((r["query_id"], r["rank"], r["vec_id"]) for r in nearest(rows, F.col("vec_id") % 15 == 0, 6).collect())
+    scores = x.astype(float) @ x.astype(float).T
+    assert got == [(q, rank, i) for q in range(0, 900, 15)
+                   for rank, i in enumerate(sorted((i for i in range(900) if i != q), key=lambda i: (-scores[q, i], i))[:6], 1)]
+
+
+def test_pieces_keep_all_rows_in_order():
+    batch = pa.RecordBatch.from_arrays([pa.array(["x" * n for n in (5, 0, 3000, 7, 9, 20)])], names=["text"])
+    found = list(pieces([batch, batch.slice(0, 0)], 64))
+    assert pa.Table.from_batches(found).column(0).to_pylist() == batch.column(0).to_pylist() and len(found) >= 4
