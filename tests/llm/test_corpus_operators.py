@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -19,7 +20,7 @@ from tabwise.llm import jobs, scoring
 from tabwise.llm.buckets import compare, components, grouped
 from tabwise.llm.common import pieces
 from tabwise.llm.credentials import find_secrets, masked, secret_spans
-from tabwise.llm.extraction import extract_text, page_blocks, site_noise
+from tabwise.llm.extraction import Page, extract_text, site_noise
 from tabwise.llm.language import fit_languages, identify
 from tabwise.llm.mixing import mix
 from tabwise.llm.near_texts import near_texts
@@ -235,8 +236,28 @@ def test_article_text_without_the_rest():
     page = ("<html><head><title>T</title><style>p{}</style></head><body><header>Top</header><nav><a>Menu</a></nav><div class='cookie-notice'>Accept</div>"
             "<article><header><h1>A &amp;  B</h1></header><p>One <b>two</b><br>three<p>Four&nbsp;5</p><form>Mail</form><script>x='</p>'</script>"
             "<div class='comments'><p>Nice</p></div></article><aside>More</aside><footer>&copy;")
-    assert [t for _, t in page_blocks(page)] == ["A & B", "One two three", "Four 5"]
-    assert [t for _, t in page_blocks("<div>a<div>b</div>c</div><!-- d")][:3] == ["a", "b", "c"]
+    assert Page(page).article() == ["A & B", "One two three", "Four 5"]
+    assert Page("<div>a<div>b</div>c</div><!-- d").article()[:3] == ["a", "b", "c"]
+
+
+def test_class_names_do_not_decide_alone():
+    text = "Main text of some length. " * 5
+    article = lambda html: Page(html).article()
+    assert article(f"<div class='content no-sidebar'><p>{text}</div><div class=ad>Buy</div>") == [text.strip()]
+    assert article(f"<article class='post comments-open has-share'><p>{text}</article>") == [text.strip()]
+    assert text.strip() in article(f"<div class='story'><p>{text}</div><article class=teaser>Read on</article>")
+    assert article(f"<div class='with-comments'><p>{text}<ul class='comment-list'><li>Nice</ul></div><div id=siteFooter>Us</div>") == [text.strip()]
+    # An advert that is longer than the marked article.
+    assert article(f"<div class=ad>{text}</div><article>Short</article>") == ["Short"]
+
+
+def test_deeply_nested_pages_take_linear_time():
+    begun = time.process_time()
+    for html in ("<div>a" * 50_000, "<div>" * 50_000 + "</i>" * 50_000, "<span>" * 50_000 + "<p>b</p>" * 5000):
+        page = Page(html)
+        page.article()
+        page.branches()
+    assert time.process_time() - begun < 20
 
 
 def test_branches_repeated_on_a_site_go(spark):
@@ -260,7 +281,8 @@ def test_text_of_copied_articles_stays(spark):
 def test_nodes_of_a_site_are_not_gathered_in_one_window(spark):
     pages = spark.createDataFrame([("a.example", f"<body><div>Top</div><p id=p{i}>Text {i}</p></body>") for i in range(9)], "host string, html string")
     noise = site_noise(pages)
-    assert [tuple(r) for r in noise.collect()] == [("a.example", ["/body/div"])]
+    top = Page("<body><div>Top</div></body>").style[-1] - (1 << 63)
+    assert [tuple(r) for r in noise.collect()] == [("a.example", [top])]
     assert "Window" not in noise._jdf.queryExecution().toString()
 
 
