@@ -396,3 +396,15 @@ def test_pieces_keep_all_rows_in_order():
     batch = pa.RecordBatch.from_arrays([pa.array(["x" * n for n in (5, 0, 3000, 7, 9, 20)])], names=["text"])
     found = list(pieces([batch, batch.slice(0, 0)], 64))
     assert pa.Table.from_batches(found).column(0).to_pylist() == batch.column(0).to_pylist() and len(found) >= 4
+
+
+def test_pipeline_keeps_columns_that_operators_would_name(spark):
+    from corpus_pipeline import known_language, masked_secrets
+
+    rng = random.Random(32)
+    rows = [(i, prose(rng, 40) + " password = abc123xyz", "xx", "own", i) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, secrets string, lang_pred int")
+    for stage in (known_language, masked_secrets):
+        after = stage(spark, docs, "")
+        assert after.dtypes == docs.dtypes
+        assert sorted(map(tuple, after.select("doc_id", "secrets", "lang_pred").collect())) == [(i, "own", i) for i in range(20)]
