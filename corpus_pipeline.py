@@ -7,6 +7,8 @@ stage reads only what the one before it kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,15 @@ from tabwise.llm.near_texts import near_texts
 MASK = "<secret>"
 
 
+def beside(docs: DataFrame, judged: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``judged(docs)`` with the columns of ``docs`` only, none of them replaced by one that an operator adds.
+
+    Only ``text`` keeps its name for the operator.
+    """
+    names = [c if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)]
+    return judged(docs.toDF(*names)).select(names).toDF(*docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps documents in a language that the labelled ones among them teach.
 
@@ -30,7 +41,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     model = fit_languages(docs, F.lit(True))
     if not model.languages:
         return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
-    return identify(docs, model).where("lang_accepted").select(docs.columns)
+    return beside(docs, lambda rows: identify(rows, model).where("lang_accepted"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,7 +58,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps every document, with the credentials in its text replaced by a mark."""
-    found = find_secrets(docs, mask=MASK).select(docs.columns)
+    found = beside(docs, lambda rows: find_secrets(rows, mask=MASK))
     if "n_chars" not in docs.columns:
         return found
     return found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
