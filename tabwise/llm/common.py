@@ -29,9 +29,11 @@ def pieces(batches: Iterable[pa.RecordBatch], most_bytes: int = 8 << 20) -> Iter
     """The same rows in batches of bounded size, so that what a task makes of one at a time stays small.
 
     Spark counts rows when it cuts batches, however long their texts are. A
-    row that is larger alone comes by itself.
+    row that is larger alone comes by itself. Memory that Arrow keeps for later
+    is given back after each of Spark's batches, since workers live on.
     """
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         ahead = [batch]
         while ahead:
             part = ahead.pop()
@@ -40,6 +42,7 @@ def pieces(batches: Iterable[pa.RecordBatch], most_bytes: int = 8 << 20) -> Iter
                 ahead += [part.slice(half), part.slice(0, half)]
             else:
                 yield part
+    pa.default_memory_pool().release_unused()
 
 
 def in_share(doc_id: Column, modulus: int, remainder: int) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabwise.llm.common import saved
+from tabwise.llm.common import pieces, saved
 
 BUCKETS = 1 << 13
 LETTER = regex.compile(r"\p{L}")
@@ -153,7 +153,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                            T.StructField("lang_accepted", T.BooleanType())])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
+        for whole in pieces(batches):
             for start in range(0, whole.num_rows, 256):
                 batch = whole.slice(start, 256)
                 texts = batch.column(at).to_pylist()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.definition = definition
         model = json.loads(definition)["model"]
         chars, end = _byte_of_char(), model["end_of_word_suffix"]
         ranks = {bytes([b]): b for b in range(256)}
@@ -55,7 +56,12 @@ class WordEncoder:
             ranks[raw] = len(ranks)
         self.merger = tiktoken.Encoding("words", pat_str=r"\n|[^ \n]+ ", mergeable_ranks=ranks, special_tokens={})
         self.parts = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """Takes much memory, so it is made for the first word that needs it."""
+        return Tokenizer.from_str(self.definition)
 
     def learn(self, words: list[str]) -> None:
         plain = [w for w in words if w and max(w) <= "\xff" and "<|" not in w and len(w.split()) == 1]
@@ -66,8 +72,8 @@ class WordEncoder:
         for word, stop in zip(plain, ends.tolist(), strict=True):
             self.known[word] = ids[start:stop].tobytes()
             start = stop + 1
-        other = list(set(words).difference(plain))
-        for word, found in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False), strict=True):
+        other = [w for w in set(words).difference(plain) if w]
+        for word, found in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False) if other else [], strict=True):
             self.known[word] = np.array(found.ids, np.uint32).tobytes()
 
     def encode(self, text: str) -> bytes:
@@ -76,7 +82,7 @@ class WordEncoder:
         missing = set(words).difference(self.known)
         if missing:
             if len(self.known) > REMEMBERED:
-                self.known.clear()
+                self.known = {"": b""}
                 missing = set(words)
             self.learn(list(missing))
         return b"".join(map(self.known.__getitem__, words))
