@@ -20,6 +20,17 @@ from tabwise.llm.mixing import mix
 from tabwise.llm.near_texts import near_texts
 
 MASK = "<secret>"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Has Spark hand texts to Python in batches of a few MB, unless the session sets another size.
+
+    By default it counts rows only, and 10,000 long texts fill much memory on
+    both sides. The setting stays, because a stage runs when its result is written.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4m")
 
 
 def beside(docs: DataFrame, judged: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -38,6 +49,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     no document has a label there is nothing to judge by, and all with
     letters stay.
     """
+    small_batches(spark)
     model = fit_languages(docs, F.lit(True))
     if not model.languages:
         return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
@@ -49,6 +61,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
     Of rows that repeat an id one stays; rows without an id all stay.
     """
+    small_batches(spark)
     kept = near_texts(docs, percent=80).where("doc_id = component_id").select("doc_id").distinct()
     nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
@@ -58,6 +71,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps every document, with the credentials in its text replaced by a mark."""
+    small_batches(spark)
     found = beside(docs, lambda rows: find_secrets(rows, mask=MASK))
     if "n_chars" not in docs.columns:
         return found
@@ -72,6 +86,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Gives every piece of every document its place in a training sequence of 4,096 tokens."""
+    small_batches(spark)
     return packed_documents(docs)
 
 
