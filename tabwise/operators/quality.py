@@ -42,7 +42,8 @@ def null_cells(df: DataFrame, names: list[str] | None = None) -> Column:
     return total
 
 
-def _pct(nulls: Column, rows: Column, width: int) -> Column:
+def null_percentage(nulls: Column, rows: Column, width: int) -> Column:
+    """Percentage of cells that are null, to 2 places; 0 for a table without rows."""
     cells = rows.cast("double") * F.lit(float(width))
     return F.when(rows == 0, F.lit(0.0)).otherwise(
         round_half_up(F.lit(100.0) * nulls.cast("double") / cells, 2))
@@ -66,7 +67,7 @@ def quality_by(df: DataFrame, by: list[str], label: str | None = None) -> DataFr
                                    F.sum("_ln").alias("label_nulls"))
     cols = [*by, F.col("row_count").cast("bigint").alias("row_count"),
             F.col("null_cells").cast("bigint").alias("null_cells"),
-            _pct(F.col("null_cells"), F.col("row_count"), width).alias("null_pct"),
+            null_percentage(F.col("null_cells"), F.col("row_count"), width).alias("null_pct"),
             F.col("duplicate_rows").cast("bigint").alias("duplicate_rows")]
     if label:
         cols.append(F.col("label_nulls").cast("bigint").alias("label_nulls"))
@@ -80,7 +81,7 @@ def quality_report(df: DataFrame) -> DataFrame:
     rows = F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")
     nulls = F.coalesce(F.col("null_cells"), F.lit(0)).cast("bigint")
     return per.select(rows.alias("row_count"), nulls.alias("null_cells"),
-                      _pct(nulls, rows, width).alias("null_pct"),
+                      null_percentage(nulls, rows, width).alias("null_pct"),
                       F.coalesce(F.col("duplicate_rows"), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
@@ -168,6 +169,17 @@ def column_profile(df: DataFrame, columns: list[str]) -> DataFrame:
         "mode", "min_value", "max_value", "mean", "median", "stddev")
 
 
+def digest_sums(df: DataFrame) -> list[Column]:
+    """The four 32-bit words of a row's MD5 digest as exact decimals, to be summed over rows."""
+    d = row_digest(df)
+    return [F.conv(F.substring(d, 1 + 8 * i, 8), 16, 10).cast("decimal(38,0)") for i in range(4)]
+
+
+def fingerprint(rows: Column, sums: list[Column]) -> Column:
+    """SHA-256 of a row count and the four sums of digest words."""
+    return F.sha2(F.concat_ws(":", rows.cast("string"), *[F.coalesce(s.cast("string"), F.lit("0")) for s in sums]), 256)
+
+
 def table_fingerprint(df: DataFrame) -> DataFrame:
     """Row count and an order-free fingerprint of the multiset of rows.
 
@@ -177,11 +189,7 @@ def table_fingerprint(df: DataFrame) -> DataFrame:
     Sums are associative, so neither row order nor partitioning matters, and
     adding a repeated row changes every sum.
     """
-    d = row_digest(df)
-    words = [F.conv(F.substring(d, 1 + 8 * i, 8), 16, 10).cast("decimal(38,0)") for i in range(4)]
-    agg = df.select(*[w.alias(f"_w{i}") for i, w in enumerate(words)]).agg(
+    agg = df.select(*[w.alias(f"_w{i}") for i, w in enumerate(digest_sums(df))]).agg(
         F.count(F.lit(1)).alias("row_count"), *[F.sum(f"_w{i}").alias(f"_s{i}") for i in range(4)])
-    text = F.concat_ws(":", F.col("row_count").cast("string"),
-                       *[F.coalesce(F.col(f"_s{i}").cast("string"), F.lit("0")) for i in range(4)])
     return agg.select(F.col("row_count").cast("bigint").alias("row_count"),
-                      F.sha2(text, 256).alias("fingerprint"))
+                      fingerprint(F.col("row_count"), [F.col(f"_s{i}") for i in range(4)]).alias("fingerprint"))
