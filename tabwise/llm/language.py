@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
@@ -28,6 +27,8 @@ LETTER = regex.compile(r"\p{L}")
 FOLD = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 # Bytes of a text that are counted at a time.
 STRIDE = 1 << 20
+# Texts whose vectors are made at a time (32 kB each, and some copies).
+TOGETHER = 64
 # Classes of texts by the power of two in their number of different trigrams.
 SIZES = BUCKETS.bit_length()
 # A text is accepted from this share of a low cosine of its class on.
@@ -122,18 +123,19 @@ def fit_languages(docs: DataFrame, learn_from: Column, per_language: int = 1000,
     seen = dict(sample.select("text").mapInArrow(occurrences, "gram long, n long").groupBy("gram").sum("n").collect())
     idf = np.log((1 + seen.get(-1, 0)) / (1 + np.array([seen.get(g, 0) for g in range(BUCKETS)]))).astype(np.float32) + 1
 
-    def cluster(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows[[bool(LETTER.search(t)) for t in rows["text"]]].sort_values("text")
-        if rows.empty:
-            return pd.DataFrame({"lang": [], "centroid": [], "least": []})
-        x = _vectors(rows["text"].tolist(), idf)
-        centers, near = _cluster(x, clusters)
-        once = ~rows["text"].duplicated().to_numpy()
-        least = _least(near[once], _sizes(x[once])).tolist()
-        return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": [c.astype(np.float32).tobytes() for c in centers],
-                             "least": [least] * len(centers)})
-
-    found = sample.groupBy("lang").applyInPandas(cluster, "lang string, centroid binary, least array<double>").collect()
+    def cluster(rows: pa.Table) -> pa.Table:
+        texts = sorted(t for t in rows["text"].to_pylist() if LETTER.search(t))
+        centers, least = [], []
+        if texts:
+            x = _vectors(texts, idf)
+            centers, near = _cluster(x, clusters)
+            once = np.array([i == 0 or t != texts[i - 1] for i, t in enumerate(texts)])
+            least = _least(near[once], _sizes(x[once])).tolist()
+        return pa.table({"lang": pa.array(rows["lang"].to_pylist()[: len(centers)], pa.string()),
+                         "centroid": pa.array([c.astype(np.float32).tobytes() for c in centers], pa.binary()),
+                         "least": pa.array([least] * len(centers), pa.list_(pa.float64()))})
+
+    found = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroid binary, least array<double>").collect()
     found = sorted(found, key=lambda r: (r["lang"], bytes(r["centroid"])))
     return LanguageModel([r["lang"] for r in found],
                          np.array([np.frombuffer(r["centroid"], np.float32) for r in found], np.float32).reshape(-1, BUCKETS),
@@ -154,8 +156,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in pieces(batches):
-            for start in range(0, whole.num_rows, 256):
-                batch = whole.slice(start, 256)
+            for start in range(0, whole.num_rows, TOGETHER):
+                batch = whole.slice(start, TOGETHER)
                 texts = batch.column(at).to_pylist()
                 known = [i for i, t in enumerate(texts) if t and LETTER.search(t)] if model.languages else []
                 pred, score, accepted = ["und"] * len(texts), [0.0] * len(texts), [False] * len(texts)
