@@ -98,6 +98,7 @@ def near_texts(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary(), pa.list_(pa.int64())), strict=True)],
                 names=["doc_id", "n_shingles", "content", "n", "sketch", "bands"])
+        _numbers.clear()  # Workers live on; later tasks need the memory.
 
     texts = saved(docs.select("doc_id", "text").mapInArrow(
         sketch, "doc_id long, n_shingles long, content binary, n int, sketch binary, bands array<long>"), "sketches")
@@ -125,6 +126,7 @@ def near_texts(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
         for batch in pieces(batches):
             sets = [shingles(t.as_py(), width).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
+        _numbers.clear()
 
     def linked(rows: pa.Table, pairs) -> pa.Table:
         ids = rows["id"].to_numpy()
