@@ -112,3 +112,13 @@ def test_feature_map_equals_training_vector(spark, sf001):
         prepared.release()
     for r in rows:
         assert r["m"] == dict(zip(names, r["f"]))
+
+
+def test_training_rows_lie_in_few_partitions(spark, sf001):
+    assert [training.fit_partitions(n, 12) for n in (0, 9_999, 97_000, 5_800_000)] == [1, 1, 12, 58]
+    prepared = training.Prepared(spark, sf001, training.TRAIN_BATCH)
+    try:
+        assert prepared.rows.rdd.getNumPartitions() == 1
+        assert prepared.rows.count() == sampling.labelled(hr_table(spark, sf001, training.TRAIN_BATCH)).count()
+    finally:
+        prepared.release()
