@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tabwise.operators import models
 from tabwise.operators import sampling as sampling_ops
 from tabwise.plans import sampling, training
-from tabwise.sources.tables import hr_table
+from tabwise.sources.tables import hr_table, partitions_for
 
 
 def newton_logistic(x: np.ndarray, y01: np.ndarray, c: float, iters: int = 200):
@@ -115,7 +115,7 @@ def test_feature_map_equals_training_vector(spark, sf001):
 
 
 def test_training_rows_lie_in_few_partitions(spark, sf001):
-    assert [training.fit_partitions(n, 12) for n in (0, 9_999, 97_000, 5_800_000)] == [1, 1, 12, 58]
+    assert [partitions_for(n, 12) for n in (0, 9_999, 97_000, 5_800_000)] == [1, 1, 12, 58]
     prepared = training.Prepared(spark, sf001, training.TRAIN_BATCH)
     try:
         assert prepared.rows.rdd.getNumPartitions() == 1

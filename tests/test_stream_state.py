@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from tabwise.sources.tables import checkpointed
 from tabwise.streaming.state import VersionedTable
 
 
@@ -28,3 +29,17 @@ def test_keys_are_replaced_without_deleting_files(spark, scratch):
     rows(("001", 9)).write.parquet(os.path.join(table.data, "_version=vlost"))
     assert table.read(spark, keys=["2025-01"]).collect() == [("2025-01", 2)]
     assert table.read(spark, keys=["none"]) is None
+
+
+def test_keys_lie_in_few_files(spark, scratch):
+    table = VersionedTable(os.path.join(scratch, "t"), "month")
+    table.write(spark.range(800).selectExpr("concat('2025-0', id % 4) AS month", "id").repartition(8), 0)
+    assert len([f for f in _files(table.data) if f.endswith(".parquet")]) == 4
+    assert table.read(spark).count() == 800
+
+
+def test_few_rows_are_checkpointed_in_one_partition(spark):
+    rows = spark.range(100).repartition(8)
+    saved = checkpointed(rows)
+    assert saved.rdd.getNumPartitions() == 1
+    assert sorted(saved.collect()) == sorted(rows.collect())
