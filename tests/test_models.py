@@ -122,3 +122,16 @@ def test_training_rows_lie_in_few_partitions(spark, sf001):
         assert prepared.rows.count() == sampling.labelled(hr_table(spark, sf001, training.TRAIN_BATCH)).count()
     finally:
         prepared.release()
+
+
+def test_fits_start_from_saved_rows(spark, sf001):
+    prepared = training.Prepared(spark, sf001, training.TRAIN_BATCH)
+    try:
+        # Tasks are sent what lies behind their rows: neither the steps that prepared them nor the names of levels.
+        assert prepared.rows.rdd.toDebugString().decode().count("ShuffledRowRDD") <= 1
+        places = prepared.rows.schema["features"].metadata["ml_attr"]["attrs"]
+        assert sum(len(p) for p in places.values()) == prepared.n_features
+        assert len(places["binary"]) == prepared.n_features - len(prepared.spec.numeric)
+        assert "Sales" not in prepared.rows.schema["features"].json()
+    finally:
+        prepared.release()
