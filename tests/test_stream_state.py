@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from tabwise.sources.tables import checkpointed
+from tabwise.streaming import jobs
 from tabwise.streaming.state import VersionedTable
 
 
@@ -43,3 +44,14 @@ def test_few_rows_are_checkpointed_in_one_partition(spark):
     saved = checkpointed(rows)
     assert saved.rdd.getNumPartitions() == 1
     assert sorted(saved.collect()) == sorted(rows.collect())
+
+
+def test_small_files_share_a_micro_batch(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    # Made-up extract files for the test, each with one good and one bad line.
+    for name in "abcde":
+        lines = [(name, 1, "Age,EmployeeNumber"), (name, 2, f"50,{ord(name)}"), (name, 3, "x,1")]
+        spark.createDataFrame(lines, "file_name string, line_number bigint, line string").coalesce(1).write.mode("append").parquet(landing)
+    found = jobs.ingest_files(spark, landing, out)
+    assert sorted((r["file_name"], r["employee_number"]) for r in found.collect()) == [(n, ord(n)) for n in "abcde"]
+    assert len([f for f in os.listdir(os.path.join(out, "checkpoint", "commits")) if f.isdigit()]) == 1
