@@ -95,3 +95,12 @@ def test_perfect_scores_are_calibrated(spark):
     found = {(r["run_id"], r["band"]): r for r in monitoring.calibration(rows).collect()}
     assert set(found) == {("m", 1), ("m", 10), ("n", 4)}
     assert found["m", 1]["brier_score"] == found["m", 10]["calibration_error"] == 0.0
+
+
+def test_repeated_rows_are_dropped_once_dealt_out(spark):
+    rows = spark.createDataFrame([(1, 0.0), (1, -0.0), (None, float("nan")), (None, float("nan")), (None, None), (2, None)], "a int, `b.c` double")
+    found = quality.dedupe(rows.repartition(3))
+    assert sorted(str(tuple(r)) for r in found.collect()) in [sorted([f"(1, {z})", "(None, nan)", "(None, None)", "(2, None)"]) for z in ("0.0", "-0.0")]
+    # Plans are written from the result down to the input: no aggregate comes before the exchange.
+    plan = quality.dedupe(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
