@@ -66,3 +66,12 @@ def test_first_k_by_draw_counts_copies_one_by_one(spark):
         assert len(out) == len(rows) and [r["g"] for r in out if r["chosen"] and r["g"] != "a"] == ["b"]
         whole = first_k_by_draw(df.where("g = 'a'"), [], "u", quota.where("g = 'a'").select("k")).collect()
         assert sorted(r["u"] for r in whole if r["chosen"]) == expected
+
+
+def test_first_k_by_draw_counts_rows_before_its_plan(spark):
+    df = spark.range(1000).selectExpr("id % 2 AS g", "id / 1000 AS u")
+    out = first_k_by_draw(df, ["g"], "u", spark.createDataFrame([(0, 100), (1, 7)], "g bigint, k bigint"))
+    # Only rows of the buckets that a quota cuts are dealt out and sorted.
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+    assert sorted(r["u"] for r in out.where("chosen AND g = 1").collect()) == [i / 1000 for i in range(1, 14, 2)]
