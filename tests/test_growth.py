@@ -32,6 +32,19 @@ def test_sparse_features_name_the_right_levels(spark):
     assert [r["features"].toArray().tolist() for r in prep.transform(new).collect()] == [[1, 1, 1, 0], [5, 0, 0, 1], [2, 0, 0, 1]]
 
 
+def test_indicators_of_all_columns_take_one_look_up(spark):
+    numbers = [1.0, 3.0, 3.0000000000000004, 0.1, 1e300, 2.0 ** 63, None]
+    rows = spark.createDataFrame([(x, i, "a" if i % 2 else "b", "1=1") for i, x in enumerate(numbers)], "x double, i int, s string, t string")
+    prep = models.FeaturePrep(numeric=[], categorical=["x", "i", "s", "t"]).fit(rows)
+    ready = prep.transform(rows)
+    assert ready._jdf.queryExecution().executedPlan().toString().count("UDF(") == 2
+    names = prep.feature_names()
+    found = [{n for n, v in zip(names, r["features"].toArray(), strict=True) if v} for r in ready.orderBy("i").collect()]
+    # The first level of a column has no indicator; a missing value takes the smallest of the most frequent ones.
+    assert found == [({f"x_{x!r}"} if x not in (0.1, None) else set()) | ({f"i_{i}"} if i else set()) | ({"s_b"} if i % 2 == 0 else set())
+                     for i, x in enumerate(numbers)]
+
+
 def test_extract_takes_long_fields_and_only_decimal_numbers(spark):
     long = "x" * 20_000 + '""' + ","
     lines = ["EmployeeNumber,Age,JobRole", f'1,41.0,"{long}"', "2,41d,a", "3,0x1p3,a", "4,Infinity,a", "5,-4.1e1,a"]
