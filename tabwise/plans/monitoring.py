@@ -9,14 +9,18 @@ from tabwise.operators import evaluation
 from tabwise.sources.tables import read_table
 
 
+def with_label(preds: DataFrame) -> DataFrame:
+    """Adds ``label``: 1 for outcome Yes, 0 for No and NULL otherwise."""
+    label = F.when(F.col("outcome") == "Yes", F.lit(1)).when(F.col("outcome") == "No", F.lit(0))
+    return preds.withColumn("label", label.cast("int"))
+
+
 def labelled_predictions(log: DataFrame) -> DataFrame:
-    """Each prediction once, with ``label`` 1 for outcome Yes, 0 for No and NULL otherwise.
+    """Each prediction once, with its label.
 
     Rows sharing a prediction_id are exact resends, so keeping one per id loses nothing.
     """
-    once = log.dropDuplicates(["prediction_id"])
-    label = F.when(F.col("outcome") == "Yes", F.lit(1)).when(F.col("outcome") == "No", F.lit(0))
-    return once.withColumn("label", label.cast("int"))
+    return with_label(log.dropDuplicates(["prediction_id"]))
 
 
 def binary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,3 +55,22 @@ def test_small_files_share_a_micro_batch(spark, scratch):
     found = jobs.ingest_files(spark, landing, out)
     assert sorted((r["file_name"], r["employee_number"]) for r in found.collect()) == [(n, ord(n)) for n in "abcde"]
     assert len([f for f in os.listdir(os.path.join(out, "checkpoint", "commits")) if f.isdigit()]) == 1
+
+
+def test_live_metrics_go_over_kept_rows(spark, scratch, monkeypatch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    plans, metrics = [], jobs.monthly_model_metrics
+
+    def noted(preds):
+        plans.append(preds._jdf.queryExecution().executedPlan().toString())
+        return metrics(preds)
+
+    monkeypatch.setattr(jobs, "monthly_model_metrics", noted)
+    # Made-up predictions for the test; the second one is sent again in a later file.
+    row = "SELECT {}L prediction_id, 'r' run_id, timestamp_ntz'2026-01-0{} 00:00:00' scored_at, {}D score, {} prediction, '{}' outcome"
+    for sent in ([(1, 1, 0.9, 1, "Yes"), (2, 2, 0.2, 0, "No")], [(2, 2, 0.2, 0, "No"), (3, 3, 0.8, 1, "No")]):
+        spark.sql(" UNION ALL ".join(row.format(*p) for p in sent)).write.mode("append").parquet(landing)
+        found = jobs.live_metrics(spark, landing, out).collect()
+    assert [(r["predictions"], r["labelled"], round(r["accuracy"], 4), r["auc_roc"]) for r in found] == [(3, 3, 0.6667, 1.0)]
+    # Rows are kept for the metrics, and repeats are not looked for a second time.
+    assert len(plans) == 2 and all("InMemoryTableScan" in p and "Exchange" not in p for p in plans)
